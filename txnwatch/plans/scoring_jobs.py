@@ -29,7 +29,7 @@ def _accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Permissive parse of the payloads in DuckDB: fields keep only their own JSON type.
 PARSED_MESSAGES_SQL = r"""
 WITH raw AS (
-  SELECT kafka_partition, msg_offset, payload, try_cast(payload AS JSON) AS j FROM payment_messages
+  SELECT kafka_partition, msg_offset, payload, try_cast(payload AS JSON) AS j FROM {source}
 ), typed AS (
   SELECT kafka_partition, msg_offset, payload,
          coalesce(json_type(j) = 'OBJECT', false) AS is_object,
@@ -57,12 +57,17 @@ WITH raw AS (
 """
 
 
+def parsed_messages_sql(source: str) -> str:
+    """The DuckDB parse over any message relation (a table name or a parenthesised query)."""
+    return PARSED_MESSAGES_SQL.replace("{source}", source)
+
+
 def parse_transactions_job(spark, tables_dir):
     """Every message with its six typed payment fields (all null for non-objects)."""
     return scoring.parse_messages(_messages(spark, tables_dir)).drop("is_object")
 
 
-PARSE_TRANSACTIONS_SQL = PARSED_MESSAGES_SQL + """
+PARSE_TRANSACTIONS_SQL = parsed_messages_sql("payment_messages") + """
 SELECT kafka_partition, msg_offset, account_id, transaction_amount, timezone('UTC', transaction_time) AS transaction_time,
        location, transaction_method, user_transactions_last_24h
 FROM parsed
@@ -74,7 +79,7 @@ def enrich_accounts_job(spark, tables_dir):
     return scoring.enrich_accounts(parsed, _accounts(spark, tables_dir))
 
 
-_ENRICHED_SQL = PARSED_MESSAGES_SQL + """
+_ENRICHED_SQL = parsed_messages_sql("payment_messages") + """
 , enriched AS (
   SELECT p.*, a.signup_time FROM parsed p JOIN accounts a ON a.account_id = p.account_id
 )
@@ -168,7 +173,7 @@ def rejected_messages_job(spark, tables_dir, output: str | None = None):
     return spark.read.parquet(out)
 
 
-REJECTED_MESSAGES_SQL = PARSED_MESSAGES_SQL + """
+REJECTED_MESSAGES_SQL = parsed_messages_sql("payment_messages") + """
 SELECT kafka_partition, msg_offset,
        CASE WHEN NOT is_object THEN 'unparseable' WHEN account_id IS NULL THEN 'null_account' ELSE 'unknown_account' END AS reason,
        payload
