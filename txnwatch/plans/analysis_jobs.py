@@ -149,3 +149,17 @@ def inject_patterns_job(spark, tables_dir, seed: int = 42):
 
 def plant_known_frauds_job(spark, tables_dir, fraction: float = 0.02, seed: int = 42):
     return sampling.plant_known_frauds(_stored(spark, tables_dir), fraction, seed)
+
+
+def smote_oversample_job(spark, tables_dir, seed: int = 42):
+    """Balance the training table with exact-neighbour SMOTE."""
+    from txnwatch.operators.smote import smote
+
+    return smote(_training(spark, tables_dir), key="sample_id", label="is_fraud", k=5, seed=seed, exact=True)
+
+
+def smote_approximate_job(spark, tables_dir, seed: int = 42):
+    """Balance the training table with SMOTE on grid-approximate neighbours."""
+    from txnwatch.operators.smote import smote
+
+    return smote(_training(spark, tables_dir), key="sample_id", label="is_fraud", k=5, seed=seed, exact=False)
