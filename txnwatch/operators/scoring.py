@@ -92,17 +92,17 @@ def storage_projection(scored: DataFrame) -> DataFrame:
     )
 
 
-def score_messages(messages: DataFrame, accounts: DataFrame, as_of, *, scorer: Scorer | None = None,
-                   max_broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS,
-                   accounts_rows: int | None = None) -> DataFrame:
-    """Messages to stored rows without ids.
+def score_parsed(parsed: DataFrame, accounts: DataFrame, as_of, *, scorer: Scorer | None = None,
+                 max_broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS,
+                 accounts_rows: int | None = None) -> DataFrame:
+    """Parsed messages to stored rows without ids.
 
     The message key (kafka_partition, msg_offset) and signup_time stay on the
-    rows so that ids can be numbered deterministically; ``to_stored_table``
+    rows so that ids can be numbered deterministically; ``number_scored_messages``
     drops them.
     """
-    parsed = parse_messages(messages).drop("is_object")
-    enriched = enrich_accounts(parsed, accounts, max_broadcast_rows=max_broadcast_rows,
+    payment = parsed.select(*PARSED_COLUMNS)
+    enriched = enrich_accounts(payment, accounts, max_broadcast_rows=max_broadcast_rows,
                                accounts_rows=accounts_rows)
     scored = score_transactions(enriched, as_of, scorer)
     return scored.select(
@@ -117,27 +117,42 @@ def score_messages(messages: DataFrame, accounts: DataFrame, as_of, *, scorer: S
     )
 
 
-def rejected_messages(messages: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Messages that yield no stored row, with the first reason that applies.
+def score_messages(messages: DataFrame, accounts: DataFrame, as_of, *, scorer: Scorer | None = None,
+                   max_broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS,
+                   accounts_rows: int | None = None) -> DataFrame:
+    """Messages to stored rows without ids (see ``score_parsed``)."""
+    return score_parsed(parse_messages(messages), accounts, as_of, scorer=scorer,
+                        max_broadcast_rows=max_broadcast_rows, accounts_rows=accounts_rows)
+
 
-    'unparseable': null payload or not a JSON object; 'null_account': the
-    account id did not parse to an integer; 'unknown_account': no account row
-    has that id.  Together with the scored rows every message is accounted for
-    once.  Unknown ids are found with a left-anti join against the distinct
-    non-null account keys.
+def rejected_parsed(parsed: DataFrame, accounts: DataFrame, *,
+                    max_broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS,
+                    accounts_rows: int | None = None) -> DataFrame:
+    """Quarantine rows from messages parsed with ``keep=("payload",)``.
+
+    reason is the first that applies: 'unparseable' (null payload or not a
+    JSON object), 'null_account' (the account id did not parse to an
+    integer), 'unknown_account' (no account row has that id).  Together with
+    the scored rows every message is accounted for once.  Unknown ids come
+    from a left-anti join against the distinct non-null account keys, which
+    are broadcast only after counting them.
     """
-    parsed = parse_messages(messages, keep=("payload",)).select(
-        "kafka_partition", "msg_offset", "payload", "account_id", "is_object"
-    )
+    base = parsed.select("kafka_partition", "msg_offset", "payload", "account_id", "is_object")
     keys = accounts.select("account_id").where(F.col("account_id").isNotNull()).distinct()
-    first = parsed.where(~F.col("is_object") | F.col("account_id").isNull()).select(
+    first = base.where(~F.col("is_object") | F.col("account_id").isNull()).select(
         "kafka_partition",
         "msg_offset",
         F.when(~F.col("is_object"), F.lit("unparseable")).otherwise(F.lit("null_account")).alias("reason"),
         "payload",
     )
-    candidates = parsed.where(F.col("is_object") & F.col("account_id").isNotNull())
-    unknown = candidates.join(keys, "account_id", "left_anti").select(
+    candidates = base.where(F.col("is_object") & F.col("account_id").isNotNull())
+    unknown = join_dimension(candidates, keys, "account_id", how="left_anti",
+                             max_broadcast_rows=max_broadcast_rows, dim_rows=accounts_rows).select(
         "kafka_partition", "msg_offset", F.lit("unknown_account").alias("reason"), "payload"
     )
     return first.unionByName(unknown)
+
+
+def rejected_messages(messages: DataFrame, accounts: DataFrame, **kwargs) -> DataFrame:
+    """Messages that yield no stored row, with the first reason that applies (see ``rejected_parsed``)."""
+    return rejected_parsed(parse_messages(messages, keep=("payload",)), accounts, **kwargs)

@@ -149,11 +149,22 @@ def write_stored(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def number_and_store(rows: DataFrame, folder: str, start_after: int = 0) -> DataFrame:
+    """Stage unnumbered scored rows, number them from the staged copy and write the table.
+
+    Numbering needs two passes (bucket counts, then ranks); staging makes the
+    second pass re-read a written table instead of re-parsing and re-joining
+    the messages, and a lost executor re-reads files instead of lineage.
+    """
+    staged = write_stored(rows, os.path.join(folder, "staged"))
+    numbered = ids.number_scored_messages(staged, start_after=start_after)
+    return write_stored(numbered, os.path.join(folder, "scored_transactions"))
+
+
 def batch_scoring_job(spark, tables_dir, as_of=SCORING_AS_OF, output: str | None = None):
     """Score every message once and write the stored table; ids 1..n in message order."""
-    stored = ids.number_scored_messages(scored_message_rows(spark, tables_dir, as_of))
-    out = output or os.path.join(run_folder(spark, "batch_scoring"), "scored_transactions")
-    return write_stored(stored, out)
+    folder = output or run_folder(spark, "batch_scoring")
+    return number_and_store(scored_message_rows(spark, tables_dir, as_of), folder)
 
 
 BATCH_SCORING_SQL = _SCORED_SQL + """

@@ -52,8 +52,7 @@ def _scored_sql(source: str) -> str:
 def backfill_scoring_job(spark, tables_dir, as_of=sj.SCORING_AS_OF, output: str | None = None):
     """Score the archive merged with the live topic, once per message, and write the table."""
     rows = sj.scored_message_rows(spark, tables_dir, as_of, messages=merged_messages(spark, tables_dir))
-    out = output or os.path.join(run_folder(spark, "backfill_scoring"), "scored_transactions")
-    return sj.write_stored(ids.number_scored_messages(rows), out)
+    return sj.number_and_store(rows, output or run_folder(spark, "backfill_scoring"))
 
 
 BACKFILL_SCORING_SQL = _scored_sql(_MERGED_SQL) + f"""
@@ -65,7 +64,8 @@ FROM scored
 def assign_ids_job(spark, tables_dir, as_of=sj.SCORING_AS_OF):
     """Newly scored rows numbered M+1..M+n after the stored table's largest id M."""
     start = ids.max_id(read_table(spark, tables_dir, "scored_transactions"))
-    return ids.number_scored_messages(sj.scored_message_rows(spark, tables_dir, as_of), start_after=start)
+    rows = sj.scored_message_rows(spark, tables_dir, as_of)
+    return sj.number_and_store(rows, run_folder(spark, "assign_ids"), start_after=start)
 
 
 ASSIGN_IDS_SQL = _scored_sql("payment_messages") + f"""

@@ -74,16 +74,20 @@ class AccountSnapshot:
         self._loader = loader
         self._level = storage_level
         self._df: DataFrame | None = None
+        self.rows: int | None = None
         self.refreshes = 0
 
     def get(self) -> DataFrame:
+        """The persisted snapshot; its row count is taken once, when it is loaded."""
         if self._df is None:
             self._df = self._loader().persist(self._level)
+            self.rows = self._df.count()
         return self._df
 
     def refresh(self) -> DataFrame:
         if self._df is not None:
             self._df.unpersist()
         self._df = None
+        self.rows = None
         self.refreshes += 1
         return self.get()

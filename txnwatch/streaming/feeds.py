@@ -54,7 +54,7 @@ class MergeBatches:
             touched = fresh.select("kafka_partition", "offset_bucket").distinct()
             seen = earlier.join(touched, ["kafka_partition", "offset_bucket"], "left_semi").select(*MESSAGE_KEY)
             fresh = fresh.join(seen, MESSAGE_KEY, "left_anti")
-        self.table.write(fresh, batch_id)
+        self.table.write(fresh, batch_id, partition_by=("kafka_partition", "offset_bucket"))
 
 
 def start_merge_stream(feeds_stream: DataFrame, table: BatchTable, checkpoint: str, *,

@@ -42,7 +42,7 @@ class CountBatches:
         events = scoring.parse_messages(batch).where(
             F.col("account_id").isNotNull() & F.col("transaction_time").isNotNull()
         ).select(*_EVENT).withColumn("cell", self._cell())
-        self.history.write(events, batch_id)
+        self.history.write(events, batch_id, partition_by=("cell",))
         hist = self.history.read(spark).where(F.col("batch_id") <= batch_id)
         new = hist.where(F.col("batch_id") == batch_id)
         affected = new.select(

@@ -40,13 +40,17 @@ class ScoringBatches:
         )
         if done:
             return
-        messages = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        # Parse once; scoring and quarantine both read the parsed batch.
+        parsed = scoring.parse_messages(batch, keep=("payload",)).persist(StorageLevel.MEMORY_AND_DISK)
         accounts = self.accounts.get()
-        rows = scoring.score_messages(messages, accounts, self.as_of, scorer=self.scorer)
+        n = self.accounts.rows
+        rows = scoring.score_parsed(parsed, accounts, self.as_of, scorer=self.scorer, accounts_rows=n)
+        rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
         self.store.write_scored(rows, batch_id)
         if self.quarantine is not None:
-            self.quarantine.write(scoring.rejected_messages(messages, accounts), batch_id)
-        messages.unpersist()
+            self.quarantine.write(scoring.rejected_parsed(parsed, accounts, accounts_rows=n), batch_id)
+        rows.unpersist()
+        parsed.unpersist()
 
 
 def start_scoring(messages: DataFrame, handler: ScoringBatches, checkpoint: str, *,

@@ -52,14 +52,22 @@ class BatchTable:
         )
         entry.coalesce(1).write.mode("append").parquet(os.path.join(self.log_path, f"b={int(batch_id)}"))
 
-    def write(self, df: DataFrame, batch_id: int, *, id_column: str | None = None) -> bool:
-        """Write one batch once; returns False when it was already written."""
+    def write(self, df: DataFrame, batch_id: int, *, id_column: str | None = None,
+              partition_by: tuple[str, ...] = ()) -> bool:
+        """Write one batch once; returns False when it was already written.
+
+        ``partition_by`` lays the batch out in sub-folders so that later reads
+        filtered or joined on those columns prune whole folders.
+        """
         spark = df.sparkSession
         if self.is_logged(spark, batch_id):
             return False
         target = self.batch_path(batch_id)
         if not _committed(spark, target):
-            df.write.mode("append").parquet(target)
+            writer = df.write.mode("append")
+            if partition_by:
+                writer = writer.partitionBy(*partition_by)
+            writer.parquet(target)
         written = spark.read.parquet(target)
         if id_column:
             stats = written.agg(F.count(F.lit(1)), F.min(id_column), F.max(id_column)).first()
@@ -108,28 +116,36 @@ class VersionedState:
 
     def __init__(self, path: str):
         self.path = path
+        self.log_path = os.path.join(path, "_versions")
+        self._known: list[int] | None = None
 
     def version_path(self, batch_id: int) -> str:
         return os.path.join(self.path, f"v={int(batch_id):012d}")
 
     def latest_before(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
-        versions = self._versions(spark)
-        older = [v for v in versions if v < batch_id]
+        older = [v for v in self._versions(spark) if v < batch_id]
         if not older:
             return None
         return spark.read.parquet(self.version_path(max(older)))
 
     def _versions(self, spark: SparkSession) -> list[int]:
-        listing = _read_or_none(spark, self.path)
-        if listing is None:
-            return []
-        found = [r[0] for r in listing.select("v").distinct().collect()] if "v" in listing.columns else []
-        return sorted(int(v) for v in found if _committed(spark, self.version_path(int(v))))
+        """Committed version numbers: read from the version log once, then kept in memory."""
+        if self._known is None:
+            log = _read_or_none(spark, self.log_path)
+            self._known = sorted(int(r[0]) for r in log.select("v").collect()) if log is not None else []
+        return self._known
 
     def write(self, df: DataFrame, batch_id: int) -> None:
+        spark = df.sparkSession
+        if int(batch_id) in self._versions(spark):
+            return
         target = self.version_path(batch_id)
-        if not _committed(df.sparkSession, target):
+        if not _committed(spark, target):
             df.write.mode("append").parquet(target)
+        spark.createDataFrame([(int(batch_id),)], "v bigint").coalesce(1).write.mode("append").parquet(
+            os.path.join(self.log_path, f"v={int(batch_id):012d}")
+        )
+        self._known = sorted({*self._known, int(batch_id)})
 
     def current(self, spark: SparkSession) -> DataFrame | None:
         versions = self._versions(spark)
