@@ -31,6 +31,7 @@ class CountBatches:
         self.window = window_seconds
         self.bucket = bucket_seconds
         self.span = window_seconds // bucket_seconds
+        self.cells_per_day = max(1, DAY_SECONDS // bucket_seconds)
 
     def _cell(self) -> F.Column:
         return F.floor(F.unix_micros("transaction_time") / F.lit(self.bucket * 1_000_000))
@@ -42,7 +43,9 @@ class CountBatches:
         events = scoring.parse_messages(batch).where(
             F.col("account_id").isNotNull() & F.col("transaction_time").isNotNull()
         ).select(*_EVENT).withColumn("cell", self._cell())
-        self.history.write(events, batch_id, partition_by=("cell",))
+        # Folders per day of cells keep the file count low while reads still prune by day.
+        events = events.withColumn("day", F.floor(F.col("cell") / F.lit(self.cells_per_day)))
+        self.history.write(events, batch_id, partition_by=("day",))
         hist = self.history.read(spark).where(F.col("batch_id") <= batch_id)
         new = hist.where(F.col("batch_id") == batch_id)
         affected = new.select(
@@ -50,8 +53,8 @@ class CountBatches:
         ).distinct()
         around = affected.select(
             "account_id", F.explode(F.sequence(F.col("cell") - F.lit(self.span), F.col("cell"))).alias("cell")
-        ).distinct()
-        context = hist.join(around, ["account_id", "cell"], "left_semi").select(*_EVENT, "cell")
+        ).distinct().withColumn("day", F.floor(F.col("cell") / F.lit(self.cells_per_day)))
+        context = hist.join(around, ["account_id", "day", "cell"], "left_semi").select(*_EVENT, "cell")
         keyed = context.withColumn("_key", F.struct("kafka_partition", "msg_offset"))
         counted = trailing_count(keyed, key="_key", account="account_id", time="transaction_time",
                                  window_seconds=self.window, bucket_seconds=self.bucket, out="count_24h")
