@@ -51,13 +51,25 @@ def _json_string(v: Column) -> Column:
     return F.when(F.schema_of_variant(v) == F.lit("STRING"), F.variant_get(v, "$", "string"))
 
 
+def read_payload(payload: Column) -> Column:
+    """The raw from_json struct; select it as its own column and pass it to ``typed_fields``.
+
+    Keeping the parse in one column lets Spark evaluate it once per row.
+    """
+    return F.from_json(payload, _READ_SCHEMA, _JSON_OPTIONS)
+
+
 def parse_payload(payload: Column) -> Column:
-    """Struct of the six typed payment fields plus ``is_object``.
+    """Struct of the six typed payment fields plus ``is_object``, in one expression.
 
     ``is_object`` is true when the payload is a JSON object.  For anything else
     (null, empty, truncated, not JSON, a top-level array) all six fields are null.
     """
-    raw = F.from_json(payload, _READ_SCHEMA, _JSON_OPTIONS)
+    return typed_fields(read_payload(payload), payload)
+
+
+def typed_fields(raw: Column, payload: Column) -> Column:
+    """Typed payment fields from a ``read_payload`` struct (see ``parse_payload``)."""
     # Only rows flagged corrupt need the second look: a valid object whose
     # fields were mistyped is still an object.
     is_object = (

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 DEFAULT_BROADCAST_ROWS = 4_000_000
 
 
-def join_dimension(facts: DataFrame, dim: DataFrame, key: str, *, how: str = "inner",
+def join_dimension(facts: DataFrame, dim: DataFrame, key, *, how: str = "inner",
                    max_broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS,
                    dim_rows: int | None = None) -> DataFrame:
-    """Join a fact table to a dimension on ``key``.
+    """Join a fact table to a dimension on ``key`` (a column name or a join condition).
 
     The dimension is broadcast only after counting it: a scan over JDBC reports
     no useful size, and a dimension that grows with the data must not be

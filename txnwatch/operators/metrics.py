@@ -75,8 +75,13 @@ def method_location_rollup(stored: DataFrame, as_of, lookback=DEFAULT_LOOKBACK)
 
 
 def fraud_rate_by_method(stored: DataFrame, as_of, lookback=DEFAULT_LOOKBACK) -> DataFrame:
-    """Per method among recent rows: 100 x flagged / rows, highest first."""
-    return rates_from_rollup(method_location_rollup(stored, as_of, lookback))
+    """Per method among recent rows: 100 x flagged / rows, highest first (one shuffle)."""
+    return (
+        recent_rows(stored, as_of, lookback)
+        .groupBy("transaction_method")
+        .agg(fx.safe_percentage(F.count_if(_flagged()), F.count(F.lit(1))).alias("fraud_rate"))
+        .orderBy(F.col("fraud_rate").desc(), F.col("transaction_method").asc_nulls_first())
+    )
 
 
 def rates_from_rollup(rollup: DataFrame) -> DataFrame:

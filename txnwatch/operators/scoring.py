@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnwatch.functions import features as fx
-from txnwatch.functions.parsing import parse_payload
+from txnwatch.functions.parsing import read_payload, typed_fields
 from txnwatch.operators.joins import DEFAULT_BROADCAST_ROWS, join_dimension
 from txnwatch.schemas import STORED_COLUMNS, WIRE_FIELDS
 from txnwatch.session import utc_timestamp
@@ -30,8 +30,10 @@ def parse_messages(messages: DataFrame, *, keep: tuple[str, ...] = ()) -> DataFr
     ``keep`` names message columns to carry along (for example ``payload``),
     and ``is_object`` marks payloads that are JSON objects.
     """
-    parsed = messages.select(
-        "kafka_partition", "msg_offset", *keep, parse_payload(F.col("payload")).alias("_p")
+    raw = messages.select("kafka_partition", "msg_offset", "payload", *[c for c in keep if c != "payload"],
+                          read_payload(F.col("payload")).alias("_raw"))
+    parsed = raw.select(
+        "kafka_partition", "msg_offset", *keep, typed_fields(F.col("_raw"), F.col("payload")).alias("_p")
     )
     return parsed.select(
         "kafka_partition",
@@ -50,9 +52,14 @@ def enrich_accounts(parsed: DataFrame, accounts: DataFrame, *,
     Null and unknown accounts drop out; an account id present k times in the
     dimension gives k rows.
     """
-    dim = accounts.select("account_id", "signup_time").where(F.col("account_id").isNotNull())
-    joined = join_dimension(parsed, dim, "account_id", max_broadcast_rows=max_broadcast_rows,
-                            dim_rows=accounts_rows)
+    dim = accounts.select(F.col("account_id").alias("_dim_account"), "signup_time").where(
+        F.col("_dim_account").isNotNull()
+    )
+    # Null-safe equality gives the same rows (the dimension has no null keys) and
+    # keeps Spark from pushing a not-null test on the parsed key below the parse,
+    # which would parse every payload twice.
+    on = parsed["account_id"].eqNullSafe(dim["_dim_account"])
+    joined = join_dimension(parsed, dim, on, max_broadcast_rows=max_broadcast_rows, dim_rows=accounts_rows)
     return joined.select(*parsed.columns, "signup_time")
 
 
