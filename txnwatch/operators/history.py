@@ -58,8 +58,15 @@ def trailing_count(df: DataFrame, *, key: str, account: str, time: str, window_s
         F.sum("_w").over(upto).alias("_upto"),
         F.sum("_w").over(from_q).alias("_from"),
     )
-    head = ranked.where(F.col("_q") == 1).select("_k", F.col("_from").alias("_tail"))
-    own = ranked.where(F.col("_q") == 0).select("_k", "_a", "_b", F.col("_upto").alias("_head"))
+    # A row's own-bucket part sits on its data row, its earlier-bucket part on
+    # its query row; one aggregate by key brings them together.
+    data_side = F.col("_q") == 0
+    parts = ranked.groupBy("_k").agg(
+        F.max(F.when(data_side, F.col("_a"))).alias("_a"),
+        F.max(F.when(data_side, F.col("_b"))).alias("_b"),
+        F.sum(F.when(data_side, F.col("_upto"))).alias("_head"),
+        F.sum(F.when(~data_side, F.col("_from"))).alias("_tail"),
+    )
     per_bucket = data.groupBy("_a", "_b").agg(F.count(F.lit(1)).alias("_n"))
     between = per_bucket.select(
         "_a", "_b",
@@ -67,7 +74,7 @@ def trailing_count(df: DataFrame, *, key: str, account: str, time: str, window_s
             F.sum("_n").over(Window.partitionBy("_a").orderBy("_b").rangeBetween(-(span - 1), -1)), F.lit(0)
         ).alias("_mid"),
     )
-    counts = own.join(head, "_k").join(between, ["_a", "_b"]).select(
+    counts = parts.join(between, ["_a", "_b"]).select(
         F.col("_k").alias(key), (F.col("_head") + F.col("_tail") + F.col("_mid")).cast("bigint").alias(out)
     )
     return df.join(counts, key, "left")
