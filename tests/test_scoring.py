@@ -93,3 +93,10 @@ def test_every_message_accounted_once(spark, odd_tables):
     assert stored_keys.count() + rejected.count() == msgs.count()
     ids = scored.select("transaction_id")
     assert ids.distinct().count() == scored.count() and ids.where("transaction_id is null").count() == 0
+
+
+def test_message_lateness_matches_reference_sql(spark, odd_tables):
+    got = rows(scoring_jobs.message_lateness_job(spark, odd_tables))
+    assert got == sql_rows(duck(odd_tables), scoring_jobs.MESSAGE_LATENESS_SQL)
+    total = sum(r[1] for r in got)
+    assert total == spark.read.parquet(f"{odd_tables}/payment_messages.parquet").count()

@@ -231,3 +231,47 @@ SELECT (SELECT count(*) FROM payment_messages)::BIGINT AS messages,
        count(*) FILTER (WHERE transaction_time >= TIMESTAMPTZ '2024-03-24 00:00:00+00' AND is_fraud)::BIGINT AS recent_flagged
 FROM scored
 """
+
+
+# Lateness classes of a message: payment time against broker append time.
+LATENESS_CLASSES = ["unknown_time", "future", "on_time", "late_minutes", "late_hours", "late_days"]
+
+
+def message_lateness_job(spark, tables_dir):
+    """How late payments reach the topic: messages per lateness class.
+
+    delay = broker_time - transaction_time.  'future' when the payment is dated
+    after its append; 'on_time' under a minute; 'late_minutes' under an hour;
+    'late_hours' under a day; 'late_days' beyond; 'unknown_time' when the
+    payment time is missing or unparseable.  Late rows still count in every
+    metric, so this shows how far back live buckets keep changing.
+    """
+    parsed = scoring.parse_messages(_messages(spark, tables_dir), keep=("broker_time",))
+    delay = F.unix_micros("broker_time") - F.unix_micros("transaction_time")
+    minute, hour, day = 60_000_000, 3_600_000_000, 86_400_000_000
+    lateness = (
+        F.when(F.col("transaction_time").isNull(), F.lit("unknown_time"))
+        .when(delay < 0, F.lit("future"))
+        .when(delay < minute, F.lit("on_time"))
+        .when(delay < hour, F.lit("late_minutes"))
+        .when(delay < day, F.lit("late_hours"))
+        .otherwise(F.lit("late_days"))
+    )
+    return parsed.groupBy(lateness.alias("lateness_class")).agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.max(F.when(F.col("transaction_time").isNotNull(), delay)).alias("max_delay_us"),
+    )
+
+
+MESSAGE_LATENESS_SQL = parsed_messages_sql("payment_messages") + """
+, d AS (
+  SELECT p.transaction_time, epoch_us(m.broker_time) - epoch_us(p.transaction_time) AS delay
+  FROM parsed p JOIN payment_messages m USING (kafka_partition, msg_offset)
+)
+SELECT CASE WHEN transaction_time IS NULL THEN 'unknown_time' WHEN delay < 0 THEN 'future'
+            WHEN delay < 60000000 THEN 'on_time' WHEN delay < 3600000000 THEN 'late_minutes'
+            WHEN delay < 86400000000 THEN 'late_hours' ELSE 'late_days' END AS lateness_class,
+       count(*)::BIGINT AS messages,
+       max(delay) FILTER (WHERE transaction_time IS NOT NULL) AS max_delay_us
+FROM d GROUP BY 1
+"""
