@@ -29,19 +29,20 @@ def parse_messages(messages: DataFrame, *, keep: tuple[str, ...] = ()) -> DataFr
 
     ``keep`` names message columns to carry along (for example ``payload``),
     and ``is_object`` marks payloads that are JSON objects.
+
+    The payload is parsed once, in its own projection, and the typed fields
+    come out of a one-element ``inline``.  Filters on parsed fields (the join
+    key, a time window) then stay above the parse instead of being pushed
+    below it, where they would parse every payload again.
     """
-    raw = messages.select("kafka_partition", "msg_offset", "payload", *[c for c in keep if c != "payload"],
+    others = [c for c in keep if c != "payload"]
+    raw = messages.select("kafka_partition", "msg_offset", "payload", *others,
                           read_payload(F.col("payload")).alias("_raw"))
-    parsed = raw.select(
-        "kafka_partition", "msg_offset", *keep, typed_fields(F.col("_raw"), F.col("payload")).alias("_p")
-    )
-    return parsed.select(
-        "kafka_partition",
-        "msg_offset",
-        *keep,
-        *[F.col("_p")[c].alias(c) for c in WIRE_FIELDS],
-        F.col("_p")["is_object"].alias("is_object"),
+    fields = raw.select(
+        "kafka_partition", "msg_offset", *keep,
+        F.inline(F.array(typed_fields(F.col("_raw"), F.col("payload")))),
     )
+    return fields.select("kafka_partition", "msg_offset", *keep, *WIRE_FIELDS, "is_object")
 
 
 def enrich_accounts(parsed: DataFrame, accounts: DataFrame, *,
@@ -52,14 +53,9 @@ def enrich_accounts(parsed: DataFrame, accounts: DataFrame, *,
     Null and unknown accounts drop out; an account id present k times in the
     dimension gives k rows.
     """
-    dim = accounts.select(F.col("account_id").alias("_dim_account"), "signup_time").where(
-        F.col("_dim_account").isNotNull()
-    )
-    # Null-safe equality gives the same rows (the dimension has no null keys) and
-    # keeps Spark from pushing a not-null test on the parsed key below the parse,
-    # which would parse every payload twice.
-    on = parsed["account_id"].eqNullSafe(dim["_dim_account"])
-    joined = join_dimension(parsed, dim, on, max_broadcast_rows=max_broadcast_rows, dim_rows=accounts_rows)
+    dim = accounts.select("account_id", "signup_time").where(F.col("account_id").isNotNull())
+    joined = join_dimension(parsed, dim, "account_id", max_broadcast_rows=max_broadcast_rows,
+                            dim_rows=accounts_rows)
     return joined.select(*parsed.columns, "signup_time")
 
 
