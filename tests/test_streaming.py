@@ -76,3 +76,22 @@ def test_metric_stream_equals_batch(spark, odd_tables, scratch):
     counts = smetrics.recent_counts_result(spark, state, AS_OF).first()
     assert counts["total_fraud_count"] == m.recent_fraud_count(st, AS_OF, "7 days").first()[0]
     assert state.snapshot.current(spark).select("metric").distinct().count() == 7
+
+
+def test_external_model_scorer_runs_on_arrow_batches(spark):
+    import numpy as np
+
+    from txnwatch.plans.training import external_model_scorer
+
+    def make_predict_fn():
+        def predict(amount, hour, age, count):
+            return (count >= 5).astype(np.float64)
+
+        return predict
+
+    df = spark.createDataFrame(
+        [(1, 10.0, 3, 100, 7), (2, 10.0, 3, 100, 1), (3, None, 3, 100, 9)],
+        "id long, transaction_amount double, transaction_hour int, account_age int, user_transactions_last_24h int",
+    )
+    got = dict(external_model_scorer(make_predict_fn)(df).select("id", "is_fraud").collect())
+    assert got == {1: True, 2: False, 3: None}

@@ -26,6 +26,9 @@ from txnwatch.operators import metrics as m
 from txnwatch.session import utc_timestamp
 from txnwatch.streaming.sinks import VersionedState
 
+# The dashboard refresh interval.
+LIVE_TRIGGER = {"processingTime": "5 seconds"}
+
 _LATEST_COLUMNS = ["transaction_id", "transaction_amount", "location", "transaction_method", "transaction_time"]
 
 
@@ -83,6 +86,13 @@ class MetricBatches:
         rows.unpersist()
 
 
+def start_live_metrics(stored: DataFrame, state_root: str, checkpoint: str, as_of,
+                       lookback=m.DEFAULT_LOOKBACK) -> StreamingQuery:
+    """Keep all seven results current, refreshed every five seconds, each stamped with ``as_of``."""
+    handler = MetricBatches(MetricState(state_root), as_of, lookback, snapshot=True)
+    return start_metrics(stored, handler, checkpoint, trigger=LIVE_TRIGGER)
+
+
 def start_metrics(stored: DataFrame, handler: MetricBatches, checkpoint: str, *,
                   trigger: dict | None = None) -> StreamingQuery:
     writer = stored.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
