@@ -78,3 +78,13 @@ def test_generated_training_table(spark):
     legit = t1.where("is_fraud = 0").agg(F.min("transaction_amount"), F.max("account_age"),
                                          F.max("user_transactions_last_24h"), F.max("transaction_hour")).first()
     assert legit[0] >= 1 and legit[1] <= 3649 and legit[2] <= 4 and legit[3] <= 23
+
+
+def test_cluster_settings_scale_with_input():
+    from txnwatch.session import cluster_settings
+
+    small = cluster_settings(1 << 30, cores=8)
+    big = cluster_settings(100 << 40, cores=8000)
+    assert int(small["spark.sql.shuffle.partitions"]) == 16
+    assert int(big["spark.sql.shuffle.partitions"]) == (100 << 40) // (256 << 20)
+    assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"

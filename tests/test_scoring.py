@@ -1,4 +1,4 @@
-"""Scoring path: ages, joins, verdicts, quarantine and the reference SQL on real tables."""
+"""Scoring path: ages, joins, verdicts, quarantine and the expected-result SQL on real tables."""
 
 import pytest
 from pyspark.sql import functions as F
@@ -80,7 +80,7 @@ def test_null_count_keeps_row_with_null_verdict(spark):
     ],
 )
 @pytest.mark.parametrize("which", ["small_tables", "odd_tables"])
-def test_jobs_match_reference_sql(spark, request, which, job, sql):
+def test_jobs_match_expected_sql(spark, request, which, job, sql):
     tables = request.getfixturevalue(which)
     assert rows(job(spark, tables)) == sql_rows(duck(tables), sql)
 
@@ -95,7 +95,7 @@ def test_every_message_accounted_once(spark, odd_tables):
     assert ids.distinct().count() == scored.count() and ids.where("transaction_id is null").count() == 0
 
 
-def test_message_lateness_matches_reference_sql(spark, odd_tables):
+def test_message_lateness_matches_expected_sql(spark, odd_tables):
     got = rows(scoring_jobs.message_lateness_job(spark, odd_tables))
     assert got == sql_rows(duck(odd_tables), scoring_jobs.MESSAGE_LATENESS_SQL)
     total = sum(r[1] for r in got)

@@ -82,3 +82,23 @@ def interval_seconds(lookback) -> int:
     unit = unit.lower().rstrip("s")
     scale = {"second": 1, "minute": 60, "hour": 3600, "day": 86400, "week": 604800}[unit]
     return int(float(amount) * scale)
+
+
+def cluster_settings(input_bytes: int, *, cores: int, partition_bytes: int = 256 << 20) -> dict[str, str]:
+    """Session settings sized for an input of ``input_bytes`` on ``cores`` executor cores.
+
+    Shuffle partitions are sized so that each holds about ``partition_bytes``
+    (at least two waves of tasks); adaptive execution then coalesces small
+    partitions and splits skewed join partitions, which covers hot accounts.
+    """
+    partitions = max(2 * cores, -(-int(input_bytes) // partition_bytes))
+    return {
+        "spark.sql.session.timeZone": "UTC",
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(min(partition_bytes, 512 << 20)),
+        "spark.sql.execution.arrow.pyspark.enabled": "true",
+    }
