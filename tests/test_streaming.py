@@ -95,3 +95,26 @@ def test_external_model_scorer_runs_on_arrow_batches(spark):
     )
     got = dict(external_model_scorer(make_predict_fn)(df).select("id", "is_fraud").collect())
     assert got == {1: True, 2: False, 3: None}
+
+
+def test_account_snapshot_refresh_admits_later_accounts(spark, scratch):
+    from txnwatch.schemas import ACCOUNT_SCHEMA
+
+    from .helpers import ts
+
+    path = os.path.join(scratch, "accounts")
+    spark.createDataFrame([(1, ts("2020-01-01 00:00:00"))], ACCOUNT_SCHEMA).write.parquet(path)
+    snapshot = AccountSnapshot(lambda: typed_accounts(spark.read.parquet(path)))
+    msgs = spark.createDataFrame(
+        [(0, i, f'{{"account_id": {a}, "user_transactions_last_24h": 1}}') for i, a in enumerate([1, 2])],
+        "kafka_partition int, msg_offset bigint, payload string",
+    )
+    first = scoring.score_messages(msgs, snapshot.get(), AS_OF, accounts_rows=snapshot.rows)
+    assert sorted(r["account_id"] for r in first.collect()) == [1]
+    # An account created after the job started.
+    spark.createDataFrame([(2, ts("2024-03-30 00:00:00"))], ACCOUNT_SCHEMA).write.mode("append").parquet(path)
+    cached = scoring.score_messages(msgs, snapshot.get(), AS_OF, accounts_rows=snapshot.rows)
+    assert sorted(r["account_id"] for r in cached.collect()) == [1]
+    snapshot.refresh()
+    fresh = scoring.score_messages(msgs, snapshot.get(), AS_OF, accounts_rows=snapshot.rows)
+    assert sorted(r["account_id"] for r in fresh.collect()) == [1, 2]

@@ -6,6 +6,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txnwatch.session import storage_root
+
 
 def typed_accounts(accounts: DataFrame) -> DataFrame:
     """account_id as bigint and signup_time as timestamp; every row is kept."""
@@ -64,10 +66,13 @@ def read_accounts_jdbc(
 
 
 class AccountSnapshot:
-    """One persisted snapshot of the accounts shared by every micro-batch.
+    """One snapshot of the accounts shared by every micro-batch.
 
-    ``get()`` returns the same cached DataFrame until ``refresh()`` re-reads the
-    source, so accounts created after the job started can join from then on.
+    The snapshot is a reliable checkpoint copy (in the session's checkpoint
+    folder), persisted on top.  A lost executor therefore re-reads the copy,
+    not the live source, and writes to the source do not change it.
+    ``refresh()`` takes a new copy, so accounts created after the job started
+    can join from then on.
     """
 
     def __init__(self, loader, storage_level: StorageLevel = StorageLevel.MEMORY_AND_DISK):
@@ -78,9 +83,14 @@ class AccountSnapshot:
         self.refreshes = 0
 
     def get(self) -> DataFrame:
-        """The persisted snapshot; its row count is taken once, when it is loaded."""
+        """The snapshot; its row count is taken once, when it is loaded."""
         if self._df is None:
-            self._df = self._loader().persist(self._level)
+            loaded = self._loader()
+            storage_root(loaded.sparkSession)
+            staged = loaded.persist(self._level)
+            copy = staged.checkpoint(eager=True)
+            staged.unpersist()
+            self._df = copy.persist(self._level)
             self.rows = self._df.count()
         return self._df
 
