@@ -100,3 +100,10 @@ def test_message_lateness_matches_expected_sql(spark, odd_tables):
     assert got == sql_rows(duck(odd_tables), scoring_jobs.MESSAGE_LATENESS_SQL)
     total = sum(r[1] for r in got)
     assert total == spark.read.parquet(f"{odd_tables}/payment_messages.parquet").count()
+
+
+def test_training_csv_round_trip_is_exact(spark, odd_tables):
+    back = table_jobs.training_csv_roundtrip_job(spark, odd_tables)
+    original = spark.read.parquet(f"{odd_tables}/training_samples.parquet")
+    assert back.dtypes == original.dtypes
+    assert back.exceptAll(original).count() == 0 and original.exceptAll(back).count() == 0
