@@ -47,17 +47,19 @@ class BatchTable:
 
     def _write_log(self, spark: SparkSession, batch_id: int, rows: int, first_id, last_id) -> None:
         entry = spark.createDataFrame(
-            [(int(batch_id), int(rows), first_id, last_id)],
+            [(int(batch_id), None if rows is None else int(rows), first_id, last_id)],
             "batch_id bigint, rows bigint, first_id bigint, last_id bigint",
         )
         entry.coalesce(1).write.mode("append").parquet(os.path.join(self.log_path, f"b={int(batch_id)}"))
 
-    def write(self, df: DataFrame, batch_id: int, *, id_column: str | None = None,
-              partition_by: tuple[str, ...] = ()) -> bool:
+    def write(self, df: DataFrame, batch_id: int, *, partition_by: tuple[str, ...] = (),
+              log: tuple | None = None) -> bool:
         """Write one batch once; returns False when it was already written.
 
         ``partition_by`` lays the batch out in sub-folders so that later reads
-        filtered or joined on those columns prune whole folders.
+        filtered or joined on those columns prune whole folders.  ``log`` is
+        (rows, first_id, last_id) when the caller knows them; the log entry is
+        written after the data, and marks the batch as done.
         """
         spark = df.sparkSession
         if self.is_logged(spark, batch_id):
@@ -68,12 +70,8 @@ class BatchTable:
             if partition_by:
                 writer = writer.partitionBy(*partition_by)
             writer.parquet(target)
-        written = spark.read.parquet(target)
-        if id_column:
-            stats = written.agg(F.count(F.lit(1)), F.min(id_column), F.max(id_column)).first()
-            self._write_log(spark, batch_id, stats[0], stats[1], stats[2])
-        else:
-            self._write_log(spark, batch_id, written.count(), None, None)
+        rows, first_id, last_id = log if log is not None else (None, None, None)
+        self._write_log(spark, batch_id, rows, first_id, last_id)
         return True
 
     def last_id_before(self, spark: SparkSession, batch_id: int, base: int = 0) -> int:
@@ -104,7 +102,9 @@ class IdStore(BatchTable):
             return False
         start = self.last_id_before(spark, batch_id, self.base_max_id)
         numbered = ids.number_scored_messages(scored_rows, start_after=start)
-        return self.write(numbered, batch_id, id_column="transaction_id")
+        # Ids are dense, so the batch's range follows from its row count.
+        n = scored_rows.count()
+        return self.write(numbered, batch_id, log=(n, start + 1 if n else None, start + n if n else None))
 
 
 class VersionedState:
