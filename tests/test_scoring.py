@@ -107,3 +107,13 @@ def test_training_csv_round_trip_is_exact(spark, odd_tables):
     original = spark.read.parquet(f"{odd_tables}/training_samples.parquet")
     assert back.dtypes == original.dtypes
     assert back.exceptAll(original).count() == 0 and original.exceptAll(back).count() == 0
+
+
+def test_account_age_ignores_daylight_saving_in_the_session_zone(spark):
+    acc = spark.createDataFrame([(1, ts("2024-03-09 12:00:00"))], ACCOUNT_SCHEMA)
+    age = fx.account_age_days(F.col("signup_time"), utc_timestamp("2024-03-11 12:00:00"))
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert acc.select(age).first()[0] == 2.0
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")

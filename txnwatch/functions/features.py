@@ -23,7 +23,11 @@ def account_age_days(signup_time: Column, as_of: Column) -> Column:
 
     Negative for a signup after ``as_of``; never overflows for very old signups.
     """
-    seconds = F.timestamp_diff("SECOND", signup_time, as_of).cast("bigint")
+    # Epoch arithmetic, so daylight-saving changes in the session zone do not
+    # add or remove an hour; the remainder keeps the dividend's sign, so the
+    # seconds are truncated toward zero.
+    micros = F.unix_micros(as_of) - F.unix_micros(signup_time)
+    seconds = ((micros - micros % F.lit(1_000_000)) / F.lit(1_000_000)).cast("bigint")
     return seconds.cast("double") / F.lit(float(SECONDS_PER_DAY))
 
 
