@@ -90,3 +90,13 @@ def test_bucket_widths_nest(spark):
     big = {r[0]: r[1] for r in m.fraud_per_bucket(df, 300).collect()}
     assert sum(small.values()) == sum(big.values())
     assert small == {r[0]: r[1] for r in m.fraud_per_minute(df).collect()}
+
+
+def test_unmapped_locations(spark):
+    extra = [
+        (7, 11111, 5.0, ts("2024-09-19 02:33:00"), " UK", "PayPal", 1, 2, 9, True),
+        (8, 11111, 5.0, ts("2024-09-19 02:33:00"), None, "PayPal", 1, 2, 9, True),
+    ]
+    places = spark.createDataFrame([("USA", 39.5, -98.4), ("UK", 54.2, -2.9)], "country string, latitude double, longitude double")
+    got = [(r[0], r[1]) for r in m.unmapped_locations(stored(spark, extra), places, AS_OF).collect()]
+    assert sorted(got, key=repr) == sorted([("India", 1), (" UK", 1), (None, 1)], key=repr)

@@ -150,3 +150,17 @@ def latest_frauds(stored: DataFrame, limit: int = LATEST_LIMIT) -> DataFrame:
         .orderBy(F.col("transaction_id").desc())
         .limit(limit)
     )
+
+
+def unmapped_locations(stored: DataFrame, places: DataFrame, as_of, lookback=DEFAULT_LOOKBACK) -> DataFrame:
+    """Recent flagged counts per location that has no map coordinates, highest first.
+
+    These are the flagged payments the map cannot show: spelling, case or
+    spacing variants, rare countries and null locations.  The exact-name
+    anti-join runs after the aggregate, so it meets one row per location.
+    """
+    counts = fraud_by_country(stored, as_of, lookback).select("country", "fraud_count")
+    names = places.select("country").distinct()
+    return counts.join(names, counts["country"].eqNullSafe(names["country"]), "left_anti").orderBy(
+        F.col("fraud_count").desc(), F.col("country").asc_nulls_first()
+    )

@@ -163,3 +163,16 @@ SELECT transaction_id, transaction_amount, location, transaction_method,
 FROM scored_transactions WHERE {_FLAGGED}
 ORDER BY transaction_id DESC LIMIT 100
 """
+
+
+def unmapped_locations_job(spark, tables_dir, as_of=REPORT_AS_OF, lookback=REPORT_LOOKBACK):
+    places = read_table(spark, tables_dir, "country_places")
+    return m.unmapped_locations(_stored(spark, tables_dir), places, as_of, lookback)
+
+
+UNMAPPED_LOCATIONS_SQL = f"""
+WITH c AS ({FRAUD_BY_COUNTRY_SQL})
+SELECT country, fraud_count FROM c
+WHERE NOT EXISTS (SELECT 1 FROM country_places p WHERE p.country IS NOT DISTINCT FROM c.country)
+ORDER BY fraud_count DESC
+"""
