@@ -100,3 +100,22 @@ def test_unmapped_locations(spark):
     places = spark.createDataFrame([("USA", 39.5, -98.4), ("UK", 54.2, -2.9)], "country string, latitude double, longitude double")
     got = [(r[0], r[1]) for r in m.unmapped_locations(stored(spark, extra), places, AS_OF).collect()]
     assert sorted(got, key=repr) == sorted([("India", 1), (" UK", 1), (None, 1)], key=repr)
+
+
+@pytest.mark.parametrize("parts", [1, 7])
+def test_results_do_not_depend_on_partitioning(spark, odd_tables, parts):
+    from txnwatch.operators.history import trailing_count
+
+    from .helpers import rows
+
+    st = spark.read.parquet(f"{odd_tables}/scored_transactions.parquet")
+    shuffled = st.repartition(parts)
+    as_of, lookback = "2024-03-31 00:00:00", "7 days"
+    assert rows(m.fraud_per_bucket(shuffled, 300)) == rows(m.fraud_per_bucket(st, 300))
+    assert rows(m.method_location_rollup(shuffled, as_of, lookback)) == rows(m.method_location_rollup(st, as_of, lookback))
+    assert rows(m.latest_frauds(shuffled)) == rows(m.latest_frauds(st))
+    a = trailing_count(shuffled.select("transaction_id", "account_id", "transaction_time"), key="transaction_id",
+                       account="account_id", time="transaction_time", out="c")
+    b = trailing_count(st.select("transaction_id", "account_id", "transaction_time"), key="transaction_id",
+                       account="account_id", time="transaction_time", out="c")
+    assert rows(a) == rows(b)
