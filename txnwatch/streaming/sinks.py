@@ -2,9 +2,10 @@
 
 A table is a folder of ``batch_id=N`` partitions plus a log of committed
 batches under ``_batches`` (ignored by Parquet readers).  A batch whose log
-entry exists is skipped; a batch whose data committed but whose log entry is
-missing gets its log entry from the data; otherwise the data is written and
-then logged.  Nothing is ever deleted.
+entry exists is skipped.  A batch whose data committed (``_SUCCESS``) but
+whose log entry is missing, because the job stopped in between, is only
+logged, not written again.  Otherwise the data is written, then logged.
+Nothing is ever deleted.
 """
 
 from __future__ import annotations
