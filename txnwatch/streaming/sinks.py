@@ -96,16 +96,26 @@ class IdStore(BatchTable):
     def __init__(self, path: str, base_max_id: int = 0):
         super().__init__(path)
         self.base_max_id = int(base_max_id)
+        # (batch_id, last id) of the newest batch this process wrote; the log is
+        # read only on a cold start or after a gap, not once per batch.
+        self._last: tuple[int, int] | None = None
+
+    def _start_for(self, spark: SparkSession, batch_id: int) -> int:
+        if self._last is not None and self._last[0] == batch_id - 1:
+            return max(self.base_max_id, self._last[1])
+        return self.last_id_before(spark, batch_id, self.base_max_id)
 
     def write_scored(self, scored_rows: DataFrame, batch_id: int) -> bool:
         spark = scored_rows.sparkSession
         if self.is_logged(spark, batch_id):
             return False
-        start = self.last_id_before(spark, batch_id, self.base_max_id)
+        start = self._start_for(spark, batch_id)
         numbered = ids.number_scored_messages(scored_rows, start_after=start)
         # Ids are dense, so the batch's range follows from its row count.
         n = scored_rows.count()
-        return self.write(numbered, batch_id, log=(n, start + 1 if n else None, start + n if n else None))
+        written = self.write(numbered, batch_id, log=(n, start + 1 if n else None, start + n if n else None))
+        self._last = (int(batch_id), start + n)
+        return written
 
 
 class VersionedState:
