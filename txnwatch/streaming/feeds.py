@@ -29,6 +29,17 @@ def start_publish_stream(stored: DataFrame, output: str, checkpoint: str, *,
     return (writer.trigger(**trigger) if trigger else writer).start()
 
 
+def _folders(touched) -> F.Column:
+    """kafka_partition = p AND offset_bucket IN (...) for each touched partition p."""
+    by_partition: dict = {}
+    for row in touched:
+        by_partition.setdefault(row[0], set()).add(row[1])
+    cond = F.lit(False)
+    for partition, buckets in by_partition.items():
+        cond = cond | ((F.col("kafka_partition") == F.lit(partition)) & F.col("offset_bucket").isin(sorted(buckets)))
+    return cond
+
+
 class MergeBatches:
     """foreachBatch handler that appends positions not yet in the merged history.
 
@@ -50,10 +61,13 @@ class MergeBatches:
         )
         history = self.table.read(spark)
         if history is not None:
-            earlier = history.where(F.col("batch_id") < batch_id)
-            touched = fresh.select("kafka_partition", "offset_bucket").distinct()
-            seen = earlier.join(touched, ["kafka_partition", "offset_bucket"], "left_semi").select(*MESSAGE_KEY)
-            fresh = fresh.join(seen, MESSAGE_KEY, "left_anti")
+            # The (partition, offset bucket) folders this batch touches; a batch
+            # spans few buckets, so the list is small and prunes folders statically.
+            touched = fresh.select("kafka_partition", "offset_bucket").distinct().collect()
+            if touched:
+                earlier = history.where((F.col("batch_id") < batch_id) & _folders(touched))
+                seen = earlier.select(*MESSAGE_KEY)
+                fresh = fresh.join(seen, MESSAGE_KEY, "left_anti")
         self.table.write(fresh, batch_id, partition_by=("kafka_partition", "offset_bucket"))
 
 
