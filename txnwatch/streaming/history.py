@@ -52,7 +52,7 @@ class CountBatches:
         ).distinct()
         around = affected.select(
             "account_id", F.explode(F.sequence(F.col("cell") - F.lit(self.span), F.col("cell"))).alias("cell")
-        ).distinct().withColumn("day", F.floor(F.col("cell") / F.lit(self.cells_per_day)))
+        ).distinct().withColumn("day", F.floor(F.col("cell") / F.lit(self.cells_per_day))).persist()
         # The day folders the affected windows reach: the batch's days and the
         # day on each side, a short list that prunes the history statically.
         days = sorted(r[0] for r in around.select("day").distinct().collect())
@@ -63,6 +63,7 @@ class CountBatches:
                                  window_seconds=self.window, bucket_seconds=self.bucket, out="count_24h")
         emit = counted.join(affected, ["account_id", "cell"], "left_semi").select(*_EVENT, "count_24h")
         self.updates.write(emit, batch_id)
+        around.unpersist()
 
 
 def start_counts(messages: DataFrame, handler: CountBatches, checkpoint: str, *,
