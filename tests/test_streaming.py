@@ -118,3 +118,35 @@ def test_account_snapshot_refresh_admits_later_accounts(spark, scratch):
     snapshot.refresh()
     fresh = scoring.score_messages(msgs, snapshot.get(), AS_OF, accounts_rows=snapshot.rows)
     assert sorted(r["account_id"] for r in fresh.collect()) == [1, 2]
+
+
+def test_stream_24h_counts_include_late_arrivals(spark, scratch):
+    import datetime as dt
+    import json
+
+    from txnwatch.streaming.history import CountBatches, current_counts, start_counts
+
+    base = dt.datetime(2024, 3, 10, 12, 0, 0)
+    # Made-up payments: account 1 is busy; the last message arrives late, dated before the others.
+    events = [(1, base), (1, base + dt.timedelta(hours=3)), (2, base), (1, base + dt.timedelta(hours=23, minutes=59)),
+              (1, base + dt.timedelta(days=1, hours=1)), (None, base), (1, base - dt.timedelta(minutes=30))]
+    msgs = [(0, i, json.dumps({"account_id": a, "transaction_time": t.strftime("%Y-%m-%d %H:%M:%S"),
+                               "user_transactions_last_24h": 1}))
+            for i, (a, t) in enumerate(events)]
+    df = spark.createDataFrame(msgs, "kafka_partition int, msg_offset bigint, payload string").selectExpr(
+        "'raw_transactions' AS topic", "kafka_partition", "msg_offset", "CAST(NULL AS timestamp) AS broker_time",
+        "CAST(NULL AS binary) AS msg_key", "payload")
+    parts = _write_parts(df, os.path.join(scratch, "staged"), ["msg_offset"], n=3)
+    live = os.path.join(scratch, "feed")
+    os.makedirs(live)
+    handler = CountBatches(BatchTable(os.path.join(scratch, "events")), BatchTable(os.path.join(scratch, "updates")))
+    ckpt = os.path.join(scratch, "ckpt")
+    for i, p in enumerate(parts):
+        os.symlink(p, os.path.join(live, f"p{i}"))
+        _run(spark, MESSAGE_SCHEMA, live, lambda s: start_counts(s, handler, ckpt, trigger={"availableNow": True})).awaitTermination()
+    got = {r["msg_offset"]: r["count_24h"] for r in current_counts(spark, handler.updates).collect()}
+    want = {}
+    for i, (a, t) in enumerate(events):
+        if a is not None:
+            want[i] = sum(1 for b, u in events if b == a and t - dt.timedelta(days=1) <= u <= t)
+    assert got == want
