@@ -8,6 +8,7 @@ adjacent pairs, and the parts form a linked list, so a pre-token of n bytes take
 from __future__ import annotations
 
 import base64
+import gc
 import heapq
 import os
 import re
@@ -97,35 +98,44 @@ class ByteBpe:
         self.tokens, self.pattern = tokens, pattern
         self.ranks = {token: rank for rank, token in enumerate(tokens)}
         self.whole = PerfectHash(tokens)
+        self.byte_ids = [self.ranks[bytes([b])] for b in range(256)]
+        self.pair_ids = {(a, b): self.ranks.get(bytes([a, b]), len(tokens)) for a in range(256) for b in range(256)}
 
     def merge(self, piece: bytes) -> list[int]:
         """Merge the bytes of a piece, lowest rank first and leftmost among equals."""
-        rank_of, end = self.ranks.get, len(piece)
-        after = list(range(1, end + 1))          # start of the next part, for the start of each part
-        before = list(range(-1, end))            # start of the previous part
-        merged = [rank_of(piece[i:i + 2], -1) for i in range(end)]  # rank of a part joined with the next one
-        merged[-1] = -1
-        heap = [rank << 32 | i for i, rank in enumerate(merged) if rank >= 0]
+        rank_of, end, none = self.ranks.get, len(piece), len(self.tokens)
+        after = list(range(1, end + 1))   # start of the next part, for the start of each part
+        before = list(range(-1, end))     # start of the previous part
+        ids = list(map(self.byte_ids.__getitem__, piece))
+        joined = list(map(self.pair_ids.__getitem__, zip(piece, piece[1:])))  # id of a part joined with the next one
+        joined.append(none)
+        heap = [rank * end + i for i, rank in enumerate(joined) if rank != none]
         heapq.heapify(heap)
+        pop, push = heapq.heappop, heapq.heappush
         while heap:
-            rank, left = divmod(heapq.heappop(heap), 1 << 32)
-            if merged[left] != rank:
+            top = pop(heap)
+            left = top % end
+            if joined[left] != top // end or joined[left] == none:
                 continue  # one of the two parts has changed since
             middle = after[left]
             stop = after[left] = after[middle]
-            before[stop], merged[middle], merged[left] = left, -1, -1
-            if stop < end and (rank := rank_of(piece[left:after[stop]], -1)) >= 0:
-                merged[left] = rank
-                heapq.heappush(heap, rank << 32 | left)
-            if (start := before[left]) >= 0:
-                merged[start] = rank = rank_of(piece[start:stop], -1)
-                if rank >= 0:
-                    heapq.heappush(heap, rank << 32 | start)
-        ids, at = [], 0
+            ids[left], before[stop], joined[middle] = joined[left], left, none
+            if stop < end:
+                joined[left] = rank = rank_of(piece[left:after[stop]], none)
+                if rank != none:
+                    push(heap, rank * end + left)
+            else:
+                joined[left] = none
+            start = before[left]
+            if start >= 0:
+                joined[start] = rank = rank_of(piece[start:stop], none)
+                if rank != none:
+                    push(heap, rank * end + start)
+        merged, at = [], 0
         while at < end:
-            ids.append(self.ranks[piece[at:after[at]]])
+            merged.append(ids[at])
             at = after[at]
-        return ids
+        return merged
 
     def encode_pieces(self, pieces: list[str]) -> list[tuple[int, ...]]:
         """Ids of each pre-token: one perfect-hash lookup for all, merging for those it misses."""
@@ -134,22 +144,29 @@ class ByteBpe:
         return [(i,) if i >= 0 and self.tokens[i] == piece else tuple(self.merge(piece))
                 for i, piece in zip(found, raw, strict=True)]
 
-    def encode_chunks(self, chunks: list[str]) -> list[tuple[int, ...]]:
-        """Ids of each chunk, split by the pattern; equal pre-tokens are resolved once."""
-        split = regex.compile(self.pattern).findall
-        pieces = [split(chunk) for chunk in chunks]
-        distinct = list(set(chain.from_iterable(pieces)))
-        known = dict(zip(distinct, self.encode_pieces(distinct), strict=True))
-        return [tuple(chain.from_iterable(map(known.__getitem__, own))) for own in pieces]
+    def encode_chunks(self, chunks: list[str], known: dict[str, tuple[int, ...]]) -> list[tuple[int, ...]]:
+        """Ids of each chunk, split by the pattern.  ``known`` holds the pre-tokens resolved so far."""
+        pieces = list(map(regex.compile(self.pattern).findall, chunks))
+        new = list(set(chain.from_iterable(pieces)).difference(known))
+        known.update(zip(new, self.encode_pieces(new), strict=True))
+        return [known[own[0]] if len(own) == 1 else tuple(chain.from_iterable(map(known.__getitem__, own))) for own in pieces]
 
     def encode_batch(self, texts: list[str | None]) -> pa.ListArray:
         """Ids of each text as one Arrow list array.  Each distinct chunk of the batch is encoded once."""
+        gc.disable()  # the millions of small tuples made here hold no cycles
+        try:
+            return self._encode(texts)
+        finally:
+            gc.enable()
+
+    def _encode(self, texts: list[str | None]) -> pa.ListArray:
         known: dict[str, tuple[int, ...]] = {}
+        pieces: dict[str, tuple[int, ...]] = {}
         offsets, ids = [0], []
         for some in range(0, len(texts), 500):
             chunked = [CHUNKS.findall(text or "") for text in texts[some:some + 500]]
             new = list(set(chain.from_iterable(chunked)).difference(known))
-            known.update(zip(new, self.encode_chunks(new), strict=True))
+            known.update(zip(new, self.encode_chunks(new, pieces), strict=True))
             for chunks in chunked:
                 ids.append(np.fromiter(chain.from_iterable(map(known.__getitem__, chunks)), np.int32))
                 offsets.append(offsets[-1] + len(ids[-1]))
@@ -204,3 +221,11 @@ def token_digests(docs: DataFrame, ranks_path: str | None = None) -> DataFrame:
 def token_digest_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Encode and decode every document."""
     return token_digests(read_table(spark, tables_dir, "documents"))
+
+
+def tokenize_stage(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Token ids of every document, with the text they decode to checked against the original."""
+    bpe = load_bpe()
+    ids = docs.select("doc_id", "source", F.coalesce("text", F.lit("")).alias("text"), encoded(bpe, F.col("text")).alias("ids"))
+    same = decoded(bpe, F.col("ids")) == F.col("text").cast("binary")
+    return ids.select("doc_id", "source", F.size("ids").cast("long").alias("n_tokens"), "ids", same.alias("decodes_to_text"))
