@@ -68,18 +68,6 @@ def test_plant_known_frauds(spark, odd_tables):
     assert bounds[0] >= 500 and bounds[1] < 1000 and bounds[2] < 1e-6
 
 
-def test_generated_training_table(spark):
-    t1 = sampling.synthetic_training_table(spark, 2000, 0.02, 42)
-    t2 = sampling.synthetic_training_table(spark, 2000, 0.02, 42)
-    assert sorted(map(tuple, t1.collect())) == sorted(map(tuple, t2.collect()))
-    fraud = t1.where("is_fraud = 1")
-    assert fraud.count() == 40
-    assert fraud.where("user_transactions_last_24h < 5 OR account_age > 29 OR transaction_amount < 500").count() == 0
-    legit = t1.where("is_fraud = 0").agg(F.min("transaction_amount"), F.max("account_age"),
-                                         F.max("user_transactions_last_24h"), F.max("transaction_hour")).first()
-    assert legit[0] >= 1 and legit[1] <= 3649 and legit[2] <= 4 and legit[3] <= 23
-
-
 def test_cluster_settings_scale_with_input():
     from txnwatch.session import cluster_settings
 

@@ -70,9 +70,14 @@ def round_amount(amount: Column) -> Column:
     return F.bround(amount, 2)
 
 
-def format_wire_time(ts: Column, session_time_zone: str) -> Column:
-    """'yyyy-MM-dd HH:mm:ss' in UTC, whatever the session zone is."""
-    return F.date_format(F.to_utc_timestamp(ts, session_time_zone), "yyyy-MM-dd HH:mm:ss")
+def format_wire_time(ts: Column) -> Column:
+    """'yyyy-MM-dd HH:mm:ss' in UTC, whatever the session zone is.
+
+    Epoch seconds are added to a time without a zone, so no daylight-saving gap can move them.
+    """
+    seconds = F.unix_seconds(ts)
+    since = F.make_dt_interval(days=F.floor(seconds / 86400).cast("int"), secs=F.pmod(seconds, F.lit(86400)))
+    return F.substring((F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + since).cast("string"), 1, 19)
 
 
 def fraud_rule(count_24h: Column, threshold: int = 5) -> Column:

@@ -34,11 +34,12 @@ _JSON_OPTIONS = {
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": _CORRUPT,
     "allowNonNumericNumbers": "false",
+    "allowSingleQuotes": "false",
 }
 
 # 'yyyy-MM-dd HH:mm:ss', or with 'T', an optional fraction and an optional zone.
-TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})?$"
-_ZONE_PATTERN = r"(Z|[+-]\d{2}:\d{2})$"
+TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})?\z"
+_ZONE_PATTERN = r"(Z|[+-]\d{2}:\d{2})\z"
 
 
 def parse_wire_time(text: Column) -> Column:
@@ -51,6 +52,16 @@ def _json_string(v: Column) -> Column:
     return F.when(F.schema_of_variant(v) == F.lit("STRING"), F.variant_get(v, "$", "string"))
 
 
+def _one_document(payload: Column) -> Column:
+    """True when the text is one JSON value that ends with a brace.
+
+    ``from_json`` reads the first value and ignores what follows it.  Inside brackets, anything that
+    follows makes the text invalid or a list of several values.
+    """
+    alone = F.coalesce(F.json_array_length(F.concat(F.lit("["), payload, F.lit("]"))) == 1, F.lit(False))
+    return payload.rlike(r"\}\s*\z") & alone
+
+
 def read_payload(payload: Column) -> Column:
     """The raw from_json struct; select it as its own column and pass it to ``typed_fields``.
 
@@ -75,14 +86,17 @@ def typed_fields(raw: Column, payload: Column) -> Column:
     is_object = (
         F.when(payload.isNull(), F.lit(False))
         .when(raw.isNotNull() & raw[_CORRUPT].isNull(), F.lit(True))
-        .otherwise(F.json_object_keys(payload).isNotNull())
-    )
+        .otherwise(F.json_object_keys(payload).isNotNull() & F.try_parse_json(payload).isNotNull())
+    ) & _one_document(payload)
+    fields = {
+        "account_id": raw["account_id"],
+        "transaction_amount": raw["transaction_amount"],
+        "transaction_time": parse_wire_time(raw["transaction_time"]),
+        "location": _json_string(raw["location"]),
+        "transaction_method": _json_string(raw["transaction_method"]),
+        "user_transactions_last_24h": raw["user_transactions_last_24h"],
+    }
     return F.struct(
-        raw["account_id"].alias("account_id"),
-        raw["transaction_amount"].alias("transaction_amount"),
-        parse_wire_time(raw["transaction_time"]).alias("transaction_time"),
-        _json_string(raw["location"]).alias("location"),
-        _json_string(raw["transaction_method"]).alias("transaction_method"),
-        raw["user_transactions_last_24h"].alias("user_transactions_last_24h"),
+        *(F.when(is_object, field).alias(name) for name, field in fields.items()),
         is_object.alias("is_object"),
     )

@@ -28,11 +28,10 @@ def merge_feeds(*feeds: DataFrame) -> DataFrame:
 
 def wire_payload(df: DataFrame) -> "F.Column":
     """The senders' JSON text: six keys, amount to cents (half even), UTC time text, nulls kept."""
-    tz = df.sparkSession.conf.get("spark.sql.session.timeZone", "UTC")
     body = F.struct(
         F.col("account_id").cast("bigint").alias("account_id"),
         fx.round_amount(F.col("transaction_amount")).alias("transaction_amount"),
-        fx.format_wire_time(F.col("transaction_time"), tz).alias("transaction_time"),
+        fx.format_wire_time(F.col("transaction_time")).alias("transaction_time"),
         F.col("location").alias("location"),
         F.col("transaction_method").alias("transaction_method"),
         F.col("user_transactions_last_24h").cast("int").alias("user_transactions_last_24h"),

@@ -74,6 +74,15 @@ def method_location_rollup(stored: DataFrame, as_of, lookback=DEFAULT_LOOKBACK)
     )
 
 
+def recent_partials(stored: DataFrame, as_of, lookback=DEFAULT_LOOKBACK) -> DataFrame:
+    """The same counts per payment time as well, so that old times can be dropped later."""
+    return recent_rows(stored, as_of, lookback).groupBy("transaction_time", "transaction_method", "location").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(_flagged()).cast("bigint").alias("flagged"),
+        F.count_if(F.col("is_fraud").isNull()).cast("bigint").alias("unscored"),
+    )
+
+
 def fraud_rate_by_method(stored: DataFrame, as_of, lookback=DEFAULT_LOOKBACK) -> DataFrame:
     """Per method among recent rows: 100 x flagged / rows, highest first (one shuffle)."""
     return (

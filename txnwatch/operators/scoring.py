@@ -84,17 +84,6 @@ def score_transactions(enriched: DataFrame, as_of, scorer: Scorer | None = None)
     return (scorer or rule_scorer())(add_features(enriched, as_of))
 
 
-def storage_projection(scored: DataFrame) -> DataFrame:
-    """Stored columns in table order (without the id); account_age rounded half to even."""
-    return scored.select(
-        *[
-            fx.stored_account_age(F.col("account_age")).alias("account_age") if c == "account_age" else F.col(c)
-            for c in STORED_COLUMNS
-            if c != "transaction_id"
-        ]
-    )
-
-
 def score_parsed(parsed: DataFrame, accounts: DataFrame, as_of, *, scorer: Scorer | None = None,
                  max_broadcast_rows: int | None = DEFAULT_BROADCAST_ROWS,
                  accounts_rows: int | None = None) -> DataFrame:

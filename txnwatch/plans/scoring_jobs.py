@@ -215,7 +215,7 @@ def scoring_counts_job(spark, tables_dir, as_of=SCORING_AS_OF, lookback=REPORT_L
         F.coalesce(recent, zero).alias("recent"), F.coalesce(recent * flagged, zero).alias("recent_flagged"),
     )
     both = parsed.unionByName(stage)
-    return both.agg(*[F.sum(c).cast("bigint").alias(c) for c in names])
+    return both.agg(*[F.coalesce(F.sum(c), zero).cast("bigint").alias(c) for c in names])
 
 
 def recent_cut(as_of, lookback):

@@ -101,16 +101,17 @@ UNION ALL
 SELECT * FROM ({ASSIGN_IDS_SQL})
 """
 
-_SNAPSHOTS: dict[str, AccountSnapshot] = {}
+_SNAPSHOTS: dict[tuple[str, str], AccountSnapshot] = {}
 
 
 def read_accounts_job(spark, tables_dir):
     """The whole account dimension, typed, as one persisted snapshot for the session."""
     path = table_path(tables_dir, "accounts")
-    snap = _SNAPSHOTS.get(path)
+    key = (spark.sparkContext.applicationId, path)
+    snap = _SNAPSHOTS.get(key)
     if snap is None:
         snap = AccountSnapshot(lambda: typed_accounts(spark.read.parquet(path)))
-        _SNAPSHOTS[path] = snap
+        _SNAPSHOTS[key] = snap
     return snap.get()
 
 

@@ -1,19 +1,10 @@
-"""Topic messages: decoding, Kafka and file-feed sources, JSON publishing."""
+"""Topic messages from Kafka."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnwatch.schemas import MESSAGE_SCHEMA
-
-
-def decode_payload(messages: DataFrame) -> DataFrame:
-    """Keep the payload as UTF-8 text; accepts a Kafka ``value`` (binary) or a ``payload`` column."""
-    if "payload" in messages.columns:
-        return messages
-    return messages.withColumn("payload", F.col("value").cast("string"))
-
 
 def kafka_messages(spark: SparkSession, servers: str, topic: str, *, starting_offsets: str = "earliest",
                    max_offsets_per_trigger: int | None = None) -> DataFrame:
@@ -34,12 +25,3 @@ def kafka_messages(spark: SparkSession, servers: str, topic: str, *, starting_of
         F.col("key").alias("msg_key"),
         F.col("value").cast("string").alias("payload"),
     )
-
-
-def file_messages(spark: SparkSession, folder: str, *, max_files_per_trigger: int = 1) -> DataFrame:
-    """A folder of Parquet message files read as a stream with a fixed schema."""
-    return (
-        spark.readStream.schema(MESSAGE_SCHEMA)
-        .option("maxFilesPerTrigger", int(max_files_per_trigger))
-        .parquet(folder)
-    )

@@ -13,13 +13,10 @@ def append_jdbc(scored: DataFrame, url: str, table: str, *, properties: dict | N
 
     Without ``with_ids`` the id column is left out so the database assigns it
     (a generated key); with it, the ids numbered here are written too.
-    Strings go as VARCHAR.  Spark writes each partition in its own
+    Text columns have no length limit.  Spark writes each partition in its own
     transaction; for exactly-once appends from a stream, write through
     ``streaming.sinks`` first or store the batch id with the rows.
     """
     cols = STORED_COLUMNS if with_ids else [c for c in STORED_COLUMNS if c != "transaction_id"]
     props = {"batchsize": str(batch_size), **(properties or {})}
-    scored.select(*cols).write.option("createTableColumnTypes",
-                                      "location VARCHAR(1024), transaction_method VARCHAR(1024)").jdbc(
-        url, table, mode="append", properties=props
-    )
+    scored.select(*cols).write.jdbc(url, table, mode="append", properties=props)

@@ -22,9 +22,13 @@ def start_payload_stream(messages: DataFrame, output: str, checkpoint: str, *,
 
 
 def start_publish_stream(stored: DataFrame, output: str, checkpoint: str, *,
-                         trigger: dict | None = None) -> StreamingQuery:
-    """Publish stored rows as wire messages (transaction_id, payload) to an exactly-once sink."""
+                         trigger: dict | None = None, with_id: bool = True) -> StreamingQuery:
+    """Publish stored rows as wire messages to an exactly-once sink.
+
+    Without ``with_id`` the messages are the payloads alone, unkeyed, as the senders publish them.
+    """
     messages = feeds.to_wire_messages(stored)
+    messages = messages if with_id else messages.select("payload")
     writer = messages.writeStream.format("parquet").option("path", output).option("checkpointLocation", checkpoint)
     return (writer.trigger(**trigger) if trigger else writer).start()
 

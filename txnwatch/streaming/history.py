@@ -46,7 +46,10 @@ class CountBatches:
         # Folders per day of cells keep the file count low while reads still prune by day.
         events = events.withColumn("day", F.floor(F.col("cell") / F.lit(self.cells_per_day)))
         self.history.write(events, batch_id, partition_by=("day",))
-        new = self.history.read(spark).where(F.col("batch_id") == batch_id)
+        history = self.history.read(spark)
+        if history is None or "day" not in history.columns:  # no usable event so far
+            return
+        new = history.where(F.col("batch_id") == batch_id)
         affected = new.select(
             "account_id", F.explode(F.sequence(F.col("cell"), F.col("cell") + F.lit(self.span))).alias("cell")
         ).distinct()
@@ -56,7 +59,7 @@ class CountBatches:
         # The day folders the affected windows reach: the batch's days and the
         # day on each side, a short list that prunes the history statically.
         days = sorted(r[0] for r in around.select("day").distinct().collect())
-        hist = self.history.read(spark).where((F.col("batch_id") <= batch_id) & F.col("day").isin(days))
+        hist = history.where((F.col("batch_id") <= batch_id) & F.col("day").isin(days))
         context = hist.join(around, ["account_id", "day", "cell"], "left_semi").select(*_EVENT, "cell")
         keyed = context.withColumn("_key", F.struct("kafka_partition", "msg_offset"))
         counted = trailing_count(keyed, key="_key", account="account_id", time="transaction_time",

@@ -6,7 +6,8 @@ previous version of each state table:
 * per-bucket flagged counts (late rows add to their own old bucket);
 * the top 100 flagged rows by id (the union of the old list and the batch's
   own top 100 holds the new list);
-* the recent-window rollup by (method, location) at a fixed ``as_of``.
+* recent rows by (second, method, location).  ``as_of`` is read again for every
+  batch, and seconds that have left the window are dropped.
 
 No watermark is used, because the monitoring queries never drop late rows.
 State sizes are bounded by the number of buckets, 100 rows, and the number
@@ -15,6 +16,7 @@ of (method, location) pairs.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,15 +50,16 @@ class MetricBatches:
 
     def __init__(self, state: MetricState, as_of, lookback=m.DEFAULT_LOOKBACK, *, bucket_seconds: int = 60,
                  keep=("per_bucket", "latest", "rollup"), snapshot: bool = False):
+        """``as_of`` is a fixed time, or a function that returns the time of each refresh."""
         self.state = state
-        self.as_of = as_of
+        self.clock = as_of if callable(as_of) else lambda: as_of
         self.lookback = lookback
         self.bucket_seconds = bucket_seconds
         self.keep = set(keep)
         self.snapshot = snapshot
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
+        spark, as_of = batch.sparkSession, self.clock()
         rows = batch.persist()
         if "per_bucket" in self.keep:
             part = m.fraud_per_bucket(rows, self.bucket_seconds)
@@ -72,25 +75,34 @@ class MetricBatches:
                 merged.orderBy(F.col("transaction_id").desc()).limit(m.LATEST_LIMIT).coalesce(1), batch_id
             )
         if "rollup" in self.keep:
-            part = m.method_location_rollup(rows, self.as_of, self.lookback)
+            part = m.recent_partials(rows, as_of, self.lookback)
             prev = self.state.rollup.latest_before(spark, batch_id)
-            merged = part if prev is None else prev.select(*part.columns).unionByName(part)
-            merged = merged.groupBy("transaction_method", "location").agg(
+            merged = part if prev is None else m.recent_rows(prev.select(*part.columns), as_of, self.lookback).unionByName(part)
+            merged = merged.groupBy("transaction_time", "transaction_method", "location").agg(
                 *[F.sum(c).cast("bigint").alias(c) for c in ("rows", "flagged", "unscored")]
             )
-            self.state.rollup.write(merged.withColumn("as_of", utc_timestamp(self.as_of)).coalesce(1), batch_id)
+            self.state.rollup.write(merged.withColumn("as_of", utc_timestamp(as_of)).coalesce(1), batch_id)
         if self.snapshot:
-            snap = metrics_snapshot(spark, self.state, self.as_of)
+            snap = metrics_snapshot(spark, self.state, as_of)
             if snap is not None:
                 self.state.snapshot.write(snap.coalesce(1), batch_id)
         rows.unpersist()
 
 
-def start_live_metrics(stored: DataFrame, state_root: str, checkpoint: str, as_of,
-                       lookback=m.DEFAULT_LOOKBACK) -> StreamingQuery:
-    """Keep all seven results current, refreshed every five seconds, each stamped with ``as_of``."""
+def _now() -> dt.datetime:
+    return dt.datetime.now(dt.timezone.utc)
+
+
+def start_live_metrics(stored: DataFrame, state_root: str, checkpoint: str, as_of=_now,
+                       lookback=m.DEFAULT_LOOKBACK, trigger: dict = LIVE_TRIGGER) -> StreamingQuery:
+    """Keep all seven results current, refreshed every five seconds, each stamped with its ``as_of``.
+
+    A clock source that adds no rows keeps the refreshes coming while no payments arrive.
+    """
+    ticks = stored.sparkSession.readStream.format("rate").option("rowsPerSecond", 1).load().where("value < 0")
+    idle = ticks.select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in stored.schema))
     handler = MetricBatches(MetricState(state_root), as_of, lookback, snapshot=True)
-    return start_metrics(stored, handler, checkpoint, trigger=LIVE_TRIGGER)
+    return start_metrics(stored.unionByName(idle), handler, checkpoint, trigger=trigger)
 
 
 def start_metrics(stored: DataFrame, handler: MetricBatches, checkpoint: str, *,
@@ -135,7 +147,9 @@ def by_country_result(spark: SparkSession, state: MetricState) -> DataFrame | No
 
 
 def metrics_snapshot(spark: SparkSession, state: MetricState, as_of) -> DataFrame | None:
-    """All seven monitoring results in one long table: (metric, dimension, value, as_of).
+    """All seven monitoring results in one long table: (metric, dimension, value, details, as_of).
+
+    ``details`` holds all columns of each of the latest flagged payments as JSON.
 
     The recent metrics come from the rollup at ``as_of``; per-minute counts and
     the latest flagged ids from their merged state.
@@ -162,7 +176,10 @@ def metrics_snapshot(spark: SparkSession, state: MetricState, as_of) -> DataFram
         latest.select(F.lit("latest_frauds"), F.col("transaction_id").cast("string"),
                       F.col("transaction_amount")),
     ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.union(p)
+    none = F.lit(None).cast("string").alias("details")
+    details = F.to_json(F.struct(*_LATEST_COLUMNS))
+    out = parts[0].select("*", none)
+    for p in parts[1:-1]:
+        out = out.union(p.select("*", none))
+    out = out.union(latest.select(F.lit("latest_frauds"), F.col("transaction_id").cast("string"), F.col("transaction_amount"), details))
     return out.withColumn("as_of", stamp)

@@ -1,16 +1,15 @@
 """Idempotent micro-batch tables.
 
-A table is a folder of ``batch_id=N`` partitions plus a log of committed
-batches under ``_batches`` (ignored by Parquet readers).  A batch whose log
-entry exists is skipped.  A batch whose data committed (``_SUCCESS``) but
-whose log entry is missing, because the job stopped in between, is only
-logged, not written again.  Otherwise the data is written, then logged.
+Every attempt at a batch writes a folder of its own, and one log row names the
+attempt that counts.  Readers see logged attempts only, so what a job left
+behind when it stopped half way is never read, and a repeated batch is skipped.
 Nothing is ever deleted.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -26,10 +25,6 @@ def _read_or_none(spark: SparkSession, path: str, fmt: str = "parquet") -> DataF
         return None
 
 
-def _committed(spark: SparkSession, path: str) -> bool:
-    return _read_or_none(spark, os.path.join(path, "_SUCCESS"), "text") is not None
-
-
 class BatchTable:
     """An append-only table written once per micro-batch."""
 
@@ -46,33 +41,23 @@ class BatchTable:
     def is_logged(self, spark: SparkSession, batch_id: int) -> bool:
         return _read_or_none(spark, os.path.join(self.log_path, f"b={int(batch_id)}")) is not None
 
-    def _write_log(self, spark: SparkSession, batch_id: int, rows: int, first_id, last_id) -> None:
-        entry = spark.createDataFrame(
-            [(int(batch_id), None if rows is None else int(rows), first_id, last_id)],
-            "batch_id bigint, rows bigint, first_id bigint, last_id bigint",
-        )
-        entry.coalesce(1).write.mode("append").parquet(os.path.join(self.log_path, f"b={int(batch_id)}"))
-
     def write(self, df: DataFrame, batch_id: int, *, partition_by: tuple[str, ...] = (),
               log: tuple | None = None) -> bool:
         """Write one batch once; returns False when it was already written.
 
         ``partition_by`` lays the batch out in sub-folders so that later reads
         filtered or joined on those columns prune whole folders.  ``log`` is
-        (rows, first_id, last_id) when the caller knows them; the log entry is
-        written after the data, and marks the batch as done.
+        (rows, first_id, last_id) when the caller knows them.
         """
         spark = df.sparkSession
         if self.is_logged(spark, batch_id):
             return False
-        target = self.batch_path(batch_id)
-        if not _committed(spark, target):
-            writer = df.write.mode("append")
-            if partition_by:
-                writer = writer.partitionBy(*partition_by)
-            writer.parquet(target)
-        rows, first_id, last_id = log if log is not None else (None, None, None)
-        self._write_log(spark, batch_id, rows, first_id, last_id)
+        attempt = f"a{uuid.uuid4().hex}"
+        df.write.partitionBy(*partition_by).parquet(os.path.join(self.batch_path(batch_id), f"attempt={attempt}"))
+        spark.createDataFrame(
+            [(int(batch_id), attempt, *(log or (None, None, None)))],
+            "batch_id bigint, attempt string, rows bigint, first_id bigint, last_id bigint",
+        ).coalesce(1).write.mode("append").parquet(os.path.join(self.log_path, f"b={int(batch_id)}"))
         return True
 
     def last_id_before(self, spark: SparkSession, batch_id: int, base: int = 0) -> int:
@@ -84,9 +69,10 @@ class BatchTable:
         return max(base, int(value)) if value is not None else base
 
     def read(self, spark: SparkSession, columns: list[str] | None = None) -> DataFrame | None:
-        df = _read_or_none(spark, self.path)
-        if df is None:
+        df, log = _read_or_none(spark, self.path), self.log(spark)
+        if df is None or log is None:
             return None
+        df = df.join(log.select("attempt"), "attempt", "left_semi").drop("attempt")
         return df.select(*columns) if columns else df
 
 
@@ -118,46 +104,34 @@ class IdStore(BatchTable):
         return written
 
 
-class VersionedState:
+class VersionedState(BatchTable):
     """A small state table rewritten as a new version after each batch.
 
-    Version N is computed from version N-1 and batch N only, so a replay
-    recomputes the same version; the newest committed version is the state.
+    Version N is computed from an earlier version and batch N only, so a replay
+    recomputes the same version; the newest logged version is the state.
     """
 
     def __init__(self, path: str):
-        self.path = path
-        self.log_path = os.path.join(path, "_versions")
-        self._known: list[int] | None = None
+        super().__init__(path)
+        self._known: dict[int, str] | None = None
 
-    def version_path(self, batch_id: int) -> str:
-        return os.path.join(self.path, f"v={int(batch_id):012d}")
+    def _versions(self, spark: SparkSession) -> dict[int, str]:
+        """Folder of each logged version: read from the log once, then kept in memory."""
+        if self._known is None:
+            log = self.log(spark)
+            found = log.select("batch_id", "attempt").collect() if log is not None else []
+            self._known = {v: os.path.join(self.batch_path(v), f"attempt={attempt}") for v, attempt in found}
+        return self._known
 
     def latest_before(self, spark: SparkSession, batch_id: int) -> DataFrame | None:
         older = [v for v in self._versions(spark) if v < batch_id]
-        if not older:
-            return None
-        return spark.read.parquet(self.version_path(max(older)))
-
-    def _versions(self, spark: SparkSession) -> list[int]:
-        """Committed version numbers: read from the version log once, then kept in memory."""
-        if self._known is None:
-            log = _read_or_none(spark, self.log_path)
-            self._known = sorted(int(r[0]) for r in log.select("v").collect()) if log is not None else []
-        return self._known
+        return spark.read.parquet(self._known[max(older)]) if older else None
 
-    def write(self, df: DataFrame, batch_id: int) -> None:
-        spark = df.sparkSession
-        if int(batch_id) in self._versions(spark):
-            return
-        target = self.version_path(batch_id)
-        if not _committed(spark, target):
-            df.write.mode("append").parquet(target)
-        spark.createDataFrame([(int(batch_id),)], "v bigint").coalesce(1).write.mode("append").parquet(
-            os.path.join(self.log_path, f"v={int(batch_id):012d}")
-        )
-        self._known = sorted({*self._known, int(batch_id)})
+    def write(self, df: DataFrame, batch_id: int) -> bool:
+        written = super().write(df, batch_id)
+        self._known = None
+        return written
 
     def current(self, spark: SparkSession) -> DataFrame | None:
         versions = self._versions(spark)
-        return spark.read.parquet(self.version_path(versions[-1])) if versions else None
+        return spark.read.parquet(versions[max(versions)]) if versions else None
