@@ -23,7 +23,7 @@ def test_trailing_count_matches_brute_force(spark):
     rows.append((1000, 1, base + dt.timedelta(days=1)))
     rows.append((1001, 1, base + dt.timedelta(days=1)))  # same second twice
     df = spark.createDataFrame(rows, "id bigint, account bigint, t timestamp")
-    got = {r[0]: r[1] for r in trailing_count(df, key="id", account="account", time="t", out="c").select("id", "c").collect()}
+    got = {r[0]: r[1] for r in trailing_count(df, account="account", time="t", out="c").select("id", "c").collect()}
     for i, a, t in rows:
         if a is None or t is None:
             assert got[i] is None

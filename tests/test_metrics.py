@@ -114,8 +114,6 @@ def test_results_do_not_depend_on_partitioning(spark, odd_tables, parts):
     assert rows(m.fraud_per_bucket(shuffled, 300)) == rows(m.fraud_per_bucket(st, 300))
     assert rows(m.method_location_rollup(shuffled, as_of, lookback)) == rows(m.method_location_rollup(st, as_of, lookback))
     assert rows(m.latest_frauds(shuffled)) == rows(m.latest_frauds(st))
-    a = trailing_count(shuffled.select("transaction_id", "account_id", "transaction_time"), key="transaction_id",
-                       account="account_id", time="transaction_time", out="c")
-    b = trailing_count(st.select("transaction_id", "account_id", "transaction_time"), key="transaction_id",
-                       account="account_id", time="transaction_time", out="c")
+    a = trailing_count(shuffled.select("transaction_id", "account_id", "transaction_time"), account="account_id", time="transaction_time", out="c")
+    b = trailing_count(st.select("transaction_id", "account_id", "transaction_time"), account="account_id", time="transaction_time", out="c")
     assert rows(a) == rows(b)

@@ -30,3 +30,4 @@ def test_trailing_count_has_no_single_partition_step(spark, small_tables):
     text = plan(analysis_jobs.account_24h_count_job(spark, small_tables))
     assert "SinglePartition" not in text
     assert "EvalPython" not in text
+    assert text.count("Exchange hashpartitioning") <= 4

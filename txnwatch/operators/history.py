@@ -1,19 +1,9 @@
 """Per-account trailing counts computed from history instead of trusted from senders.
 
-count(t) = rows of the same account with time in [t - L, t].  A plain
-window partitioned by account would put a hot account (a tenth of all
-payments, or more) into one task.  Here the window is split at fixed time
-buckets of width B (L a whole number of buckets):
-
-* rows of the row's own bucket up to t: a running count partitioned by
-  (account, bucket);
-* the L/B - 1 full buckets in between: a range window over the small table
-  of per-(account, bucket) counts;
-* rows of the bucket L earlier from t - L on: a query row at t - L in that
-  bucket, ranked among the data rows there.
-
-Every window partition is one account's bucket, so its size is bounded by
-the bucket width, not by the account's share of the data.
+count(t) = rows of the same account with time in [t - L, t].  Rows are first counted per account and
+exact time, so a hot account shrinks to one row per instant.  These totals are laid out in periods of
+length L, each with a copy of the period before it.  A plain range window over one account's period then
+sees all that it needs, and its size follows the length of the window, not the account's share of the data.
 """
 
 from __future__ import annotations
@@ -22,59 +12,20 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 DAY_SECONDS = 86400
-HOUR_SECONDS = 3600
 
 
-def trailing_count(df: DataFrame, *, key: str, account: str, time: str, window_seconds: int = DAY_SECONDS,
-                   bucket_seconds: int = HOUR_SECONDS, out: str = "computed_count") -> DataFrame:
+def trailing_count(df: DataFrame, *, account: str, time: str, window_seconds: int = DAY_SECONDS,
+                   out: str = "computed_count") -> DataFrame:
     """Add ``out`` to every row of ``df``: rows of the same account in [t - window, t].
 
-    ``key`` must identify rows uniquely.  Rows with a null account or time get
-    a null count and never count for others.
+    Rows with a null account or time get a null count and never count for others.
     """
-    if window_seconds % bucket_seconds:
-        raise ValueError("the window must be a whole number of buckets")
-    width = bucket_seconds * 1_000_000
-    span = window_seconds // bucket_seconds
-    us = F.unix_micros(F.col(time))
-    valid = df.where(F.col(account).isNotNull() & F.col(time).isNotNull())
-    data = valid.select(
-        F.col(key).alias("_k"), F.col(account).alias("_a"), us.alias("_t"),
-        F.floor(us / F.lit(width)).alias("_b"), F.lit(1).alias("_w"), F.lit(0).alias("_q"),
-    )
-    queries = data.select(
-        "_k", "_a", (F.col("_t") - F.lit(window_seconds * 1_000_000)).alias("_t"),
-        (F.col("_b") - F.lit(span)).alias("_b"), F.lit(0).alias("_w"), F.lit(1).alias("_q"),
-    )
-    both = data.unionByName(queries)
-    cell = Window.partitionBy("_a", "_b")
-    # Data rows at or before t in their own bucket (ties included).
-    upto = cell.orderBy("_t").rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    # Data rows at or after a query time in the earlier bucket: data sorts before
-    # a query row at the same instant, so it is counted.
-    from_q = cell.orderBy(F.col("_t").desc(), F.col("_q").asc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = both.select(
-        "_k", "_a", "_b", "_q",
-        F.sum("_w").over(upto).alias("_upto"),
-        F.sum("_w").over(from_q).alias("_from"),
-    )
-    # A row's own-bucket part sits on its data row, its earlier-bucket part on
-    # its query row; one aggregate by key brings them together.
-    data_side = F.col("_q") == 0
-    parts = ranked.groupBy("_k").agg(
-        F.max(F.when(data_side, F.col("_a"))).alias("_a"),
-        F.max(F.when(data_side, F.col("_b"))).alias("_b"),
-        F.sum(F.when(data_side, F.col("_upto"))).alias("_head"),
-        F.sum(F.when(~data_side, F.col("_from"))).alias("_tail"),
-    )
-    per_bucket = data.groupBy("_a", "_b").agg(F.count(F.lit(1)).alias("_n"))
-    between = per_bucket.select(
-        "_a", "_b",
-        F.coalesce(
-            F.sum("_n").over(Window.partitionBy("_a").orderBy("_b").rangeBetween(-(span - 1), -1)), F.lit(0)
-        ).alias("_mid"),
-    )
-    counts = parts.join(between, ["_a", "_b"]).select(
-        F.col("_k").alias(key), (F.col("_head") + F.col("_tail") + F.col("_mid")).cast("bigint").alias(out)
-    )
-    return df.join(counts, key, "left")
+    length = window_seconds * 1_000_000
+    totals = df.where(F.col(account).isNotNull() & F.col(time).isNotNull()).groupBy(
+        F.col(account).alias("_a"), F.col(time).alias("_t")).agg(F.count("*").alias("_n"))
+    us = F.unix_micros("_t")
+    laid_out = totals.select("*", us.alias("_us"), F.floor(us / F.lit(length)).alias("_own")).select(
+        "*", F.explode(F.array(F.col("_own"), F.col("_own") + 1)).alias("_period"))
+    window = Window.partitionBy("_a", "_period").orderBy("_us").rangeBetween(-length, Window.currentRow)
+    counts = laid_out.withColumn(out, F.sum("_n").over(window)).where(F.col("_own") == F.col("_period")).select("_a", "_t", out)
+    return df.join(counts, (df[account] == counts["_a"]) & (df[time] == counts["_t"]), "left").drop("_a", "_t")

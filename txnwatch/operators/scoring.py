@@ -125,24 +125,15 @@ def rejected_parsed(parsed: DataFrame, accounts: DataFrame, *,
     reason is the first that applies: 'unparseable' (null payload or not a
     JSON object), 'null_account' (the account id did not parse to an
     integer), 'unknown_account' (no account row has that id).  Together with
-    the scored rows every message is accounted for once.  Unknown ids come
-    from a left-anti join against the distinct non-null account keys, which
-    are broadcast only after counting them.
+    the scored rows every message is accounted for once.  One left join to the
+    distinct account keys, which are broadcast only after counting them.
     """
-    base = parsed.select("kafka_partition", "msg_offset", "payload", "account_id", "is_object")
-    keys = accounts.select("account_id").where(F.col("account_id").isNotNull()).distinct()
-    first = base.where(~F.col("is_object") | F.col("account_id").isNull()).select(
-        "kafka_partition",
-        "msg_offset",
-        F.when(~F.col("is_object"), F.lit("unparseable")).otherwise(F.lit("null_account")).alias("reason"),
-        "payload",
-    )
-    candidates = base.where(F.col("is_object") & F.col("account_id").isNotNull())
-    unknown = join_dimension(candidates, keys, "account_id", how="left_anti",
-                             max_broadcast_rows=max_broadcast_rows, dim_rows=accounts_rows).select(
-        "kafka_partition", "msg_offset", F.lit("unknown_account").alias("reason"), "payload"
-    )
-    return first.unionByName(unknown)
+    keys = accounts.select("account_id").where(F.col("account_id").isNotNull()).distinct().withColumn("is_known", F.lit(True))
+    joined = join_dimension(parsed.select("kafka_partition", "msg_offset", "payload", "account_id", "is_object"), keys, "account_id",
+                            how="left", max_broadcast_rows=max_broadcast_rows, dim_rows=accounts_rows)
+    reason = (F.when(~F.col("is_object"), "unparseable").when(F.col("account_id").isNull(), "null_account")
+              .when(F.col("is_known").isNull(), "unknown_account"))
+    return joined.select("kafka_partition", "msg_offset", reason.alias("reason"), "payload").where("reason is not null")
 
 
 def rejected_messages(messages: DataFrame, accounts: DataFrame, **kwargs) -> DataFrame:

@@ -113,7 +113,7 @@ def account_24h_count_job(spark, tables_dir):
     st = _stored(spark, tables_dir).select(
         "transaction_id", "account_id", "transaction_time", "user_transactions_last_24h"
     )
-    counted = history.trailing_count(st, key="transaction_id", account="account_id", time="transaction_time",
+    counted = history.trailing_count(st, account="account_id", time="transaction_time",
                                      out="computed_24h_count")
     return counted.select(
         "transaction_id", "account_id", "transaction_time", "computed_24h_count",

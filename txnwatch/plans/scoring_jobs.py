@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from txnwatch.functions import features as fx
 from txnwatch.operators import ids, scoring
+from txnwatch.operators.joins import join_dimension
 from txnwatch.plans.reports import REPORT_AS_OF, REPORT_LOOKBACK
 from txnwatch.session import interval_seconds, read_table, run_folder, utc_timestamp
 from txnwatch.sources.accounts import typed_accounts
@@ -197,25 +198,18 @@ WHERE NOT is_object OR account_id IS NULL
 def scoring_counts_job(spark, tables_dir, as_of=SCORING_AS_OF, lookback=REPORT_LOOKBACK):
     """Stage counts of one scoring run: messages, parsed, joined, flagged, recent, recent-flagged.
 
-    Both stages are reduced by one aggregate over their union, so the counts
-    come from a single job with no join.
+    A message counts as often as its account has rows, so one join to the number of rows per account
+    gives all stages in a single pass over the messages.
     """
-    messages = _messages(spark, tables_dir)
-    names = ["messages", "parsed", "joined", "flagged", "recent", "recent_flagged"]
-    zero = F.lit(0)
-    parsed = scoring.parse_messages(messages).select(
-        F.lit(1).alias("messages"), F.col("is_object").cast("int").alias("parsed"),
-        *[zero.alias(c) for c in names[2:]],
-    )
-    scored = scored_message_rows(spark, tables_dir, as_of, messages=messages)
-    recent = (F.col("transaction_time") >= recent_cut(as_of, lookback)).cast("int")
-    flagged = (F.col("is_fraud") == F.lit(True)).cast("int")
-    stage = scored.select(
-        zero.alias("messages"), zero.alias("parsed"), F.lit(1).alias("joined"), flagged.alias("flagged"),
-        F.coalesce(recent, zero).alias("recent"), F.coalesce(recent * flagged, zero).alias("recent_flagged"),
-    )
-    both = parsed.unionByName(stage)
-    return both.agg(*[F.coalesce(F.sum(c), zero).cast("bigint").alias(c) for c in names])
+    parsed = scoring.parse_messages(_messages(spark, tables_dir))
+    rows = _accounts(spark, tables_dir).where("account_id is not null").groupBy("account_id").agg(F.count("*").alias("times"))
+    joined = join_dimension(parsed, rows, "account_id", how="left")
+    recent = F.col("transaction_time") >= recent_cut(as_of, lookback)
+    flagged = fx.fraud_rule(F.col("user_transactions_last_24h"))
+    times = lambda condition: F.coalesce(F.sum(F.when(condition, F.col("times"))), F.lit(0)).alias
+    return joined.agg(
+        F.count("*").alias("messages"), F.count_if("is_object").alias("parsed"), times(F.lit(True))("joined"),
+        times(flagged)("flagged"), times(recent)("recent"), times(recent & flagged)("recent_flagged"))
 
 
 def recent_cut(as_of, lookback):

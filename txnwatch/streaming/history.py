@@ -1,11 +1,7 @@
-"""Per-account 24-hour counts maintained from the raw stream, late arrivals included.
+"""24-hour counts from the raw stream: each batch appends its payments, and counts are resolved on read.
 
-State is the event history (message key, account, time), partitioned by hour
-cell.  A new event at time t can change only the counts of its account's
-rows in [t, t + 24 h], so after each batch only the (account, hour) cells
-from t's hour to 24 hours later are recounted, from the history of the
-49 hours around them.  Recounts are appended as updates stamped with the
-batch id; the current count of a message is its newest update.
+A late payment changes the counts of others that are stored already.  Because nothing but the payments is
+kept, no batch has to find and rewrite them, so the work of a batch follows its own size.
 """
 
 from __future__ import annotations
@@ -15,72 +11,33 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from txnwatch.operators import scoring
-from txnwatch.operators.history import DAY_SECONDS, HOUR_SECONDS, trailing_count
+from txnwatch.operators.history import DAY_SECONDS, trailing_count
 from txnwatch.streaming.sinks import BatchTable
 
 _EVENT = ["kafka_partition", "msg_offset", "account_id", "transaction_time"]
 
 
-class CountBatches:
-    """foreachBatch handler keeping 24-hour counts current."""
+class PaymentHistory:
+    """foreachBatch handler that appends the usable payments of every batch once."""
 
-    def __init__(self, history: BatchTable, updates: BatchTable, window_seconds: int = DAY_SECONDS,
-                 bucket_seconds: int = HOUR_SECONDS):
-        self.history = history
-        self.updates = updates
-        self.window = window_seconds
-        self.bucket = bucket_seconds
-        self.span = window_seconds // bucket_seconds
-        self.cells_per_day = max(1, DAY_SECONDS // bucket_seconds)
-
-    def _cell(self) -> F.Column:
-        return F.floor(F.unix_micros("transaction_time") / F.lit(self.bucket * 1_000_000))
+    def __init__(self, table: BatchTable):
+        self.table = table
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        if self.updates.is_logged(spark, batch_id):
-            return
-        events = scoring.parse_messages(batch).where(
-            F.col("account_id").isNotNull() & F.col("transaction_time").isNotNull()
-        ).select(*_EVENT).withColumn("cell", self._cell())
-        # Folders per day of cells keep the file count low while reads still prune by day.
-        events = events.withColumn("day", F.floor(F.col("cell") / F.lit(self.cells_per_day)))
-        self.history.write(events, batch_id, partition_by=("day",))
-        history = self.history.read(spark)
-        if history is None or "day" not in history.columns:  # no usable event so far
-            return
-        new = history.where(F.col("batch_id") == batch_id)
-        affected = new.select(
-            "account_id", F.explode(F.sequence(F.col("cell"), F.col("cell") + F.lit(self.span))).alias("cell")
-        ).distinct()
-        around = affected.select(
-            "account_id", F.explode(F.sequence(F.col("cell") - F.lit(self.span), F.col("cell"))).alias("cell")
-        ).distinct().withColumn("day", F.floor(F.col("cell") / F.lit(self.cells_per_day))).persist()
-        # The day folders the affected windows reach: the batch's days and the
-        # day on each side, a short list that prunes the history statically.
-        days = sorted(r[0] for r in around.select("day").distinct().collect())
-        hist = history.where((F.col("batch_id") <= batch_id) & F.col("day").isin(days))
-        context = hist.join(around, ["account_id", "day", "cell"], "left_semi").select(*_EVENT, "cell")
-        keyed = context.withColumn("_key", F.struct("kafka_partition", "msg_offset"))
-        counted = trailing_count(keyed, key="_key", account="account_id", time="transaction_time",
-                                 window_seconds=self.window, bucket_seconds=self.bucket, out="count_24h")
-        emit = counted.join(affected, ["account_id", "cell"], "left_semi").select(*_EVENT, "count_24h")
-        self.updates.write(emit, batch_id)
-        around.unpersist()
+        usable = scoring.parse_messages(batch).where(F.col("account_id").isNotNull() & F.col("transaction_time").isNotNull())
+        self.table.write(usable.select(*_EVENT), batch_id)
 
 
-def start_counts(messages: DataFrame, handler: CountBatches, checkpoint: str, *,
-                 trigger: dict | None = None) -> StreamingQuery:
+def start_history(messages: DataFrame, handler: PaymentHistory, checkpoint: str, *,
+                  trigger: dict | None = None) -> StreamingQuery:
     writer = messages.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
     return (writer.trigger(**trigger) if trigger else writer).start()
 
 
-def current_counts(spark: SparkSession, updates: BatchTable) -> DataFrame | None:
-    """The newest count of every message (a partial aggregate on the unique message key)."""
-    df = updates.read(spark)
-    if df is None:
+def current_counts(spark: SparkSession, table: BatchTable, window_seconds: int = DAY_SECONDS) -> DataFrame | None:
+    """The count of every payment so far, late ones included; None before the first batch."""
+    payments = table.read(spark)
+    if payments is None:
         return None
-    latest = df.groupBy("kafka_partition", "msg_offset").agg(
-        F.max_by(F.struct("account_id", "transaction_time", "count_24h"), F.col("batch_id")).alias("r")
-    )
-    return latest.select("kafka_partition", "msg_offset", "r.account_id", "r.transaction_time", "r.count_24h")
+    return trailing_count(payments.select(*_EVENT), account="account_id", time="transaction_time",
+                          window_seconds=window_seconds, out="count_24h")
