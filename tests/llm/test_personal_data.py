@@ -54,3 +54,18 @@ def test_trees_add_spans_that_look_like_confirmed_ones(documents):
     row = pii.all_spans(documents(["word (017) 555-7713 word"]), judge).first()
     assert row["strict"] == [] and [(s["start"], s["end"]) for s in row["added"]] == [(5, 19)]
     assert pii.train_judge(documents([])) is None
+
+
+def test_disguised_spans_are_added_and_other_numbers_stay(documents):
+    personal = ["(017) 555-7713", "663-555-6869", "020 7946 0958", "01 23 45 67 89", "ann.b [at] example [dot] com", "ann at example dot org", "10[.]20[.]30[.]40",
+                "4539.1488.0343.6467", "4539/1488/0343/6467"]
+    other = ["on 2024-03-31 12", "version 12.345.6789", "since 1999-2003", "order 471-081-5222", "about 12 500 000", "id 1711843200", "look at this.page now"]
+    # National numbers are common here, and most texts have no confirmed span.
+    texts = [f"word {hit} word" for hit in personal + other] + ["reach +1 (663) 555-6869 word"] * 3 + ["word (663) 555-6869 word"] * 50
+    judge = pii.train_judge(documents(texts))
+    rows = {r["doc_id"]: r["text"] for r in pii.redact(documents(texts), judge).collect()}
+    left = [hit for i, hit in enumerate(personal) if not re.fullmatch(r"word \[[A-Z]+\] word", rows[i])]
+    taken = [hit for i, hit in enumerate(other, len(personal)) if rows[i] != texts[i]]
+    assert (left, taken) == ([], [])
+    # A card beside another number is found as well.
+    assert "4539148803436467" not in pii.redact(documents(["word 4539148803436467 4539148 word"]), judge).first()["text"]

@@ -1,14 +1,16 @@
 """Find and redact personal data with patterns and boosted trees, in DataFrame expressions only.
 
 Strict rules find e-mail addresses, IP addresses, card numbers and phone numbers; their spans always
-count.  Loose patterns propose further spans, which may overlap.  Gradient-boosted trees judge
-each by its format and the text around it, and those above a calibrated threshold are added.  The trees
-learn from the corpus itself: a proposal that a strict rule confirms is an example, any other
-a counterexample, and the marks that the strict rules look for are hidden from them.
+count.  Loose patterns propose further spans: disguised addresses, national phone numbers, cards with other
+separators or beside other numbers.  Gradient-boosted trees judge each by its format and the text
+around it, and those above a calibrated threshold are added.  The trees learn from the corpus: the
+spans that the strict rules confirm are examples once their marks are removed or disguised, and dates,
+versions, sums and ids are counterexamples.  A few written formats of both sorts are always among them.
 """
 
 from __future__ import annotations
 
+import random
 from functools import reduce
 
 from pyspark.ml.classification import GBTClassifier
@@ -28,15 +30,29 @@ STRICT = {
     "card": r"[0-9](?:[ -]?[0-9])++",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
+_AT = r"(?:@| @ | ?[\[({](?i:at)[\])}] ?| (?i:at) )"
+_DOT = r"(?:\.| ?[\[({](?:\.|(?i:dot))[\])}] ?| (?i:dot) )"
+_CLEAR_DOT = r"(?: \. | ?[\[({](?:\.|(?i:dot))[\])}] ?| (?i:dot) )"
 LOOSE = {
-    "email": r"(?:\G|(?<![A-Za-z0-9._-]))[A-Za-z0-9._-]{1,64}+ ?(?:@|[\[(]at[\])]) ?[A-Za-z0-9-]{1,63}+(?: ?(?:\.|[\[(]dot[\])]) ?[A-Za-z0-9-]{2,63}+){1,4}+",
-    "phone": r"(?<![0-9.+-])\(?[0-9]{2,4}+[) .-]{1,2}[0-9]{3,4}+(?:[ .-][0-9]{2,4}+){1,4}+(?![0-9])",
+    # The word "at" alone is too common: a written dot must follow it.
+    "email": rf"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]{{1,64}}+(?! (?i:at) [A-Za-z0-9-]{{1,63}}+\.){_AT}[A-Za-z0-9-]{{1,63}}+(?:{_DOT}[A-Za-z0-9-]{{2,63}}+){{1,4}}+",
+    "ip": rf"(?<![0-9])[0-9]{{1,3}}(?:(?:{_CLEAR_DOT}|\.)[0-9]{{1,3}}){{3}}(?![0-9])",
+    "card": r"(?<![0-9])(?:[0-9]{14,19}|[0-9]{4}(?:[ ._/-]{1,3}[0-9]{4}){3}|[0-9]{4}[ ._/-]{1,3}[0-9]{6}[ ._/-]{1,3}[0-9]{4,5})(?![0-9])",
+    "phone": r"(?<![0-9A-Za-z.+/_-])(?:(?:00[0-9]{1,3}|[01])[ .-]?)?(?:(?:\([0-9]{3}\) ?|[0-9]{3}[ ./-])[0-9]{3}[ .-][0-9]{4}"
+             r"|(?:\([0-9]{2,5}\) ?|[0-9]{2,5}[ ./-])[0-9]{2,8}(?:[ .-][0-9]{2,5}){0,4}|[0-9]{9,12})(?![0-9A-Za-z_]|[./-][0-9])",
 }
 # What a text must contain for a pattern to be worth trying.
-HINTS = {"email": r"@|[\[(]at[\])]", "ip": r"[0-9]\.[0-9]", "card": r"[0-9][ -]?[0-9]", "phone": r"[0-9][) .-]{1,2}[0-9]|\+[0-9]"}
-CONTEXT_WORDS = r"(?i)(?:tel|phone|call|fax|mobile|mail|contact|card|visa|account)[a-z]*[^a-z]{0,3}$"
+HINTS = {"email": "@", "ip": r"[0-9]\.[0-9]", "card": r"[0-9][ -]?[0-9]", "phone": r"\+[0-9]"}
+LOOSE_HINTS = {"email": r"@|[\[({](?i:at)[\])}]| (?i:at) [A-Za-z0-9-]++ ?[\[({]?(?i:dot)", "ip": rf"[0-9]{_CLEAR_DOT}[0-9]", "card": "[0-9]{4}",
+               "phone": "[0-9]{2}"}
+CONTEXT_WORDS = r"(?i)(?:tel|phone|call|fax|mobil|mail|contact|card|visa|account|whatsapp|sms|dial|ring)[a-z]*[^a-z]{0,3}(?:(?:me|us|at|on|is|under|number)[^a-z]{1,3}){0,2}$"
+ID_WORDS = r"(?i)(?:^|[^a-z])(?:v|ver|version|release|build|isbn|issn|id|ids|order|invoice|ticket|serial|item|ref|reference|no|nr|section|pages?|part|sku|patent)[^a-z]{0,3}$"
+# Dates with or without a time, years in a row and sums in thousands.
+NUMBER_FORMS = (r"^(?:(?:19|20)[0-9]{2}[ ./-][0-9]{1,2}[ ./-][0-9]{1,2}(?:[ .-].*)?|[0-9]{1,2}[ ./-][0-9]{1,2}[ ./-](?:19|20)[0-9]{2}(?:[ .-].*)?"
+                r"|(?:19|20)[0-9]{2}(?:[ ./-]+(?:19|20)[0-9]{2})+|[0-9]{1,3}(?:[ .][0-9]{3})*[ .]000)$")
 CONTEXT = 24
-FEATURES = ["digits", "letters", "length", "groups", "has_parentheses", "has_dot", "after_word", "after_digit", "before_digit", "is_email"]
+FEATURES = ["digits", "letters", "length", "groups", "has_parentheses", "has_dot", "after_word", "after_digit", "before_digit", "kind",
+            "leading_zero", "after_id_word", "number_form"]
 
 
 def _valid(kind: str, hit: Column) -> Column:
@@ -51,7 +67,16 @@ def _valid(kind: str, hit: Column) -> Column:
     return F.lit(True)
 
 
-def _found(text: Column, kind: str, pattern: str, accept) -> Column:
+def _plausible(kind: str, hit: Column) -> Column:
+    """Whether a loose match can be of its kind at all."""
+    if kind == "ip":
+        return _valid(kind, F.regexp_replace(hit, "[^0-9]+", "."))
+    if kind == "phone":
+        return F.length(F.regexp_replace(hit, "[^0-9]", "")).between(7, 15)
+    return _valid(kind, hit)
+
+
+def _found(text: Column, kind: str, pattern: str, hint: str, accept) -> Column:
     """Spans ``(start, rank, end, hit, before, after)`` of all accepted matches, in code points."""
     rank = KINDS.index(kind)
     gaps, hits = F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
@@ -67,23 +92,24 @@ def _found(text: Column, kind: str, pattern: str, accept) -> Column:
 
     begin = F.struct(F.lit(0).alias("at"), gaps.alias("gaps"), hits.alias("hits"), none.alias("spans"))
     places = F.when(F.size(hits) > 0, F.sequence(F.lit(0), F.size(hits) - 1)).otherwise(F.array().cast("array<int>"))
-    return F.when(text.rlike(HINTS[kind]), F.aggregate(places, begin, step, lambda acc: acc["spans"])).otherwise(none)
+    return F.when(text.rlike(hint), F.aggregate(places, begin, step, lambda acc: acc["spans"])).otherwise(none)
 
 
 def strict_spans(text: Column) -> Column:
     """Spans that the strict rules find, per kind leftmost and without overlap, by start and kind."""
-    return F.array_sort(F.concat(*(_found(text, kind, STRICT[kind], lambda hit, k=kind: _valid(k, hit)) for kind in KINDS)))
+    return F.array_sort(F.concat(*(_found(text, kind, STRICT[kind], HINTS[kind], lambda hit, k=kind: _valid(k, hit)) for kind in KINDS)))
 
 
 def proposed_spans(text: Column) -> Column:
-    return F.concat(*(_found(text, kind, pattern, lambda hit: F.length(hit) >= 6) for kind, pattern in LOOSE.items()))
+    return F.concat(*(_found(text, kind, LOOSE[kind], LOOSE_HINTS[kind], lambda hit, k=kind: _plausible(k, hit)) for kind in KINDS))
 
 
 def _features(span: Column) -> dict[str, Column]:
     hit, before, after = span["hit"], span["before"], span["after"]
     count = lambda characters: F.length(F.regexp_replace(hit, f"[^{characters}]", ""))
     values = [count("0-9"), count("A-Za-z"), F.length(hit), F.size(F.split(hit, "[^A-Za-z0-9]+")), hit.contains("("), hit.contains("."),
-              before.rlike(CONTEXT_WORDS), before.rlike("[0-9][^A-Za-z]?$"), after.rlike("^[^A-Za-z]?[0-9]"), span["rank"] == 0]
+              before.rlike(CONTEXT_WORDS), before.rlike("[0-9][^A-Za-z]?$"), after.rlike("^[^A-Za-z]?[0-9]"), span["rank"],
+              hit.rlike(r"^\(?0"), before.rlike(ID_WORDS), hit.rlike(NUMBER_FORMS)]
     return {name: F.coalesce(value.cast("double"), F.lit(0.0)) for name, value in zip(FEATURES, values, strict=True)}
 
 
@@ -115,27 +141,79 @@ def _overlaps(a: Column, b: Column) -> Column:
     return (a["start"] < b["end"]) & (b["start"] < a["end"])
 
 
+def _disguised(span: Column) -> Column:
+    """A confirmed span in the forms that the strict rules do not see, as an array of spans of its kind."""
+    hit, digits = span["hit"], F.regexp_replace(span["hit"], "[^0-9]", "")
+    name, host = F.substring_index(hit, "@", 1), F.substring_index(hit, "@", -1)
+    national = F.regexp_replace(hit, r"^\+[0-9]{1,3}[ .-]*", "")
+    bare = F.regexp_replace(national, "[^0-9]", "")
+    spaced = lambda text, mark: F.regexp_replace(F.regexp_replace(text, "[()]", ""), "[ .-]+", mark)
+    forms = {
+        "email": [F.concat(name, F.lit(at), F.regexp_replace(host, r"\.", dot)) for at, dot in (
+            (" [at] ", " [dot] "), ("(at)", "(dot)"), (" at ", " dot "), (" @ ", "."), ("[at]", "."))],
+        "ip": [F.regexp_replace(hit, r"\.", dot) for dot in ("[.]", "(.)", " . ", "[dot]", " dot ")],
+        "card": [digits, *(F.regexp_replace(digits, "([0-9]{4})(?=[0-9])", f"$1{mark}") for mark in (".", "/", "_", " - ", "  "))],
+        "phone": [national, F.regexp_replace(hit, r"^\+", ""), F.regexp_replace(hit, r"^\+", "00"), *(spaced(national, mark) for mark in " -."),
+                  F.concat(F.lit("0"), spaced(national, " "))],
+    }
+    # Without separators or area code only the words before it tell a phone number from any other.
+    called = [bare, F.concat(F.lit("0"), bare), F.concat(F.substring(bare, -7, 3), F.lit("-"), F.right(bare, F.lit(4)))]
+    made = lambda text, before: F.struct(span["rank"].alias("rank"), text.alias("hit"), before.alias("before"), span["after"].alias("after"))
+    kinds = [F.when(span["rank"] == KINDS.index(kind), F.array(
+        *(made(text, span["before"]) for text in texts), *(made(text, F.lit("phone ")) for text in called if kind == "phone")))
+        for kind, texts in forms.items()]
+    return F.coalesce(*kinds)
+
+
+def _written_examples(seed: int = 5, each: int = 40) -> list[tuple[int, int, str, str, str]]:
+    """``(label, rank, hit, before, after)``: confirmed spans and counterexamples in common formats, with random digits."""
+    rng = random.Random(seed)
+    fill = lambda form: "".join(str(rng.randrange(10)) if c == "#" else str(rng.randrange(1, 10)) if c == "%" else c for c in form)
+    confirmed = [(0, "name.##@host%.example.com"), (0, "name@example.org"), (1, "%#.%#.1##.%"), (1, "10.%.%#.1##"), (2, "%###############"), (2, "%##############"),
+                 *((3, form) for form in ("+1 (%##) %##-####", "+1 %##-%##-####", "+44 20 %### ####", "+49 30 %#######", "+49 1%# %######", "+33 % ## ## ## ##",
+                                          "+34 6## ### ###", "+39 3## ### ####"))]
+    counter = [("in ", form) for form in ("20##-0%-1%", "1%.0%.20##", "19##/1%/2%", "20##-0%-1% 1%", "0%/1%/20##", "19##-20##", "20## 20## 20##", "%## 000 000", "%#.%##.000",
+                                          "%#########", "1%########", "%########", "%#-%####", "%##-%###", "%# %# %# %# %# %#", "%# %# %# %#")]
+    counter += [(f"{word} ", form) for word in ("version", "build", "order", "id", "isbn", "no.") for form in (
+        "%#.%##.####", "%#.%###.####.%#", "%##-%##-####", "%### ### ###", "978-%#-%####", "0%#-%####-##", "%##########", "0%########")]
+    return [(1, rank, fill(form), "at ", " and") for rank, form in confirmed for _ in range(each)] + [
+        (0, 3, fill(form), before, " and") for before, form in counter for _ in range(each)]
+
+
 def train_judge(docs: DataFrame, *, max_documents: int = 50_000, false_alarms: float = 0.01, trees: int = 8, depth: int = 3) -> SpanJudge | None:
-    """Fit the trees on the proposals of at most about ``max_documents`` documents, an even share by a hash of ``doc_id``.
+    """Fit the trees on the spans of at most about ``max_documents`` documents, an even share by a hash of ``doc_id``.
 
-    The threshold lets pass the share ``false_alarms`` of the counterexamples in a fifth of the
-    proposals that is not trained on.  None when the proposals do not include both classes.
+    The threshold lets pass the share ``false_alarms`` of the counterexamples in a fifth of the examples
+    that is not trained on, or more where it would otherwise lose over 5 % of the disguised spans.
+    None without documents.
     """
-    share = min(1.0, max_documents / max(1, docs.count()))
+    total = docs.count()
+    if not total:
+        return None
+    share = min(1.0, max_documents / total)
     chosen = docs.select("doc_id", "text").where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
-    spans = chosen.select(strict_spans(F.col("text")).alias("strict"), proposed_spans(F.col("text")).alias("proposed")).where(
-        F.size("proposed") > 0).select("strict", F.explode("proposed").alias("span"))
-    confirmed = F.exists("strict", lambda s: _overlaps(s, F.col("span")) & s["rank"].isin(0, 3))
-    rows = spans.select(confirmed.cast("double").alias("label"), (F.pmod(F.xxhash64("span"), F.lit(5)) == 0).alias("calibrate"),
+    found = chosen.select(strict_spans(F.col("text")).alias("strict"), proposed_spans(F.col("text")).alias("proposed"))
+    columns = [F.col("span")[c].alias(c) for c in ("rank", "hit", "before", "after")]
+    confirmed = found.select(F.explode("strict").alias("span")).select(F.lit(1).alias("label"), *columns)
+    clear = lambda s: (s["rank"] == 3) & (s["hit"].rlike(NUMBER_FORMS) | s["before"].rlike(ID_WORDS)) & ~F.exists("strict", lambda t: _overlaps(s, t))
+    counter = found.select(F.explode(F.filter("proposed", clear)).alias("span")).select(F.lit(0).alias("label"), *columns)
+    written = docs.sparkSession.createDataFrame(_written_examples(), "label int, rank int, hit string, before string, after string")
+    known = confirmed.union(counter).withColumn("written", F.lit(False)).union(written.withColumn("written", F.lit(True)))
+    own = F.struct("rank", "hit", "before", "after")
+    spans = known.select("label", "written", F.explode(F.when(F.col("label") == 1, _disguised(own)).otherwise(F.array(own))).alias("span"))
+    rows = spans.select(F.col("label").cast("double").alias("label"), "written", (F.pmod(F.xxhash64("span"), F.lit(5)) == 0).alias("calibrate"),
                         F.struct(*(value.alias(name) for name, value in _features(F.col("span")).items())).alias("values")).select("*", "values.*")
     rows = rows.persist()
     try:
-        if rows.where("not calibrate").select("label").distinct().count() < 2:
-            return None
-        vectors = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(rows.where("not calibrate"))
-        judge = SpanJudge(GBTClassifier(maxIter=trees, maxDepth=depth, seed=5).fit(vectors), 0.5)
-        cut = rows.where("calibrate and label = 0").agg(F.percentile_approx(judge.score(F.col("values")), 1 - false_alarms).alias("cut")).first()["cut"]
-        judge.threshold = max(0.5, (cut or 0.0) + 1e-9)
+        # Both classes weigh the same, and so do the corpus and the written formats within each.
+        weight = reduce(lambda rest, r: F.when((F.col("label") == r["label"]) & (F.col("written") == r["written"]), 1000.0 / r["count"]).otherwise(rest),
+                        rows.groupBy("label", "written").count().collect(), F.lit(1.0))
+        vectors = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(rows.where("not calibrate").withColumn("weight", weight))
+        judge = SpanJudge(GBTClassifier(maxIter=trees, maxDepth=depth, seed=5, weightCol="weight").fit(vectors), 0.5)
+        score = judge.score(F.col("values"))
+        cut = rows.where("calibrate").agg(F.percentile_approx(F.when(F.col("label") == 0, score), 1 - false_alarms).alias("counter"),
+                                          F.percentile_approx(F.when(F.col("label") == 1, score), 0.05).alias("disguised")).first()
+        judge.threshold = max(0.5, min(cut["counter"] + 1e-9, cut["disguised"] - 1e-9))
         return judge
     finally:
         rows.unpersist()
