@@ -34,7 +34,8 @@ def with_chunks(docs: DataFrame, words_per_chunk: int = WORDS_PER_CHUNK) -> Data
 
 def shared_hashes(chunked: DataFrame, chunk_hash: Callable[[Column], Column]) -> DataFrame:
     """Hashes that stand for more than one chunk.  Copies of a chunk collapse before they are moved."""
-    chunks = chunked.select(F.explode("chunks").alias("chunk")).select(chunk_hash(F.col("chunk")).alias("hash"), "chunk")
+    # No text is without chunks.  A plain explode would test that by cutting the texts once more.
+    chunks = chunked.select(F.explode_outer("chunks").alias("chunk")).select(chunk_hash(F.col("chunk")).alias("hash"), "chunk")
     return chunks.distinct().groupBy("hash").count().where("count > 1").select("hash")
 
 
@@ -49,12 +50,12 @@ def exact_copies(docs: DataFrame, *, chunk_hash: Callable[[Column], Column] = F.
     """
     spark = docs.sparkSession
     folder = run_folder(spark, "exact-copies")
-    chunked = with_chunks(docs.select("doc_id", "text"), words_per_chunk)
-    chunked.select(
+    with_chunks(docs.select("doc_id", "text"), words_per_chunk).select(
         F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"),
-        F.transform("chunks", lambda chunk: chunk_hash(chunk)).alias("recipe"), F.sha2(F.array_join("words", " ").cast("binary"), 256).alias("text_sha256"),
-    ).write.parquet(f"{folder}/recipes")
-    recipes = spark.read.parquet(f"{folder}/recipes").withColumn("proof", F.lit(None).cast("string"))
+        F.sha2(F.array_join("words", " ").cast("binary"), 256).alias("text_sha256"), "chunks",
+    ).withColumn("recipe", F.transform("chunks", lambda chunk: chunk_hash(chunk))).write.parquet(f"{folder}/chunked")
+    chunked = spark.read.parquet(f"{folder}/chunked")
+    recipes = chunked.drop("chunks").withColumn("proof", F.lit(None).cast("string"))
     shared_hashes(chunked, chunk_hash).write.parquet(f"{folder}/shared")
     shared = spark.read.parquet(f"{folder}/shared")
     if not shared.isEmpty():
