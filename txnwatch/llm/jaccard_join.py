@@ -3,12 +3,14 @@
 1. Documents with equal shingle sets are one class, and the join works on classes.
 2. Two sets of the wanted similarity share a shingle among their rarest ones (the prefix).  Every shingle
    of a prefix opens a region that holds the classes having it.  Regions with the same members are one.
-3. In each region a pivot is compared with all other members.  Members within the radius are connected with it.
-   By the triangle inequality, two members can only be within the radius of each other if their
-   distances to the pivot differ by no more than the radius.  Further pivots are therefore compared
-   with the members in their window only.  Pivots leave, and the rest of the region is joined again.
-4. A region ends when all its members are connected, because more links would not change the groups.
-   New pivots come from its smallest groups, so that few of them are needed.
+3. In each region some classes are pivots.  Members within the radius of a pivot are connected with it, and the
+   nearest such pivot owns them: they leave the region for the pivot's cell.  By the triangle inequality, whatever is within
+   the radius of a member of that cell is within two radii of its pivot, so the classes in this window are copied to the cell.
+4. Cells and what is left of the region are regions of the next round.  A region ends when all its members are
+   connected, because more links would not change the groups.
+
+Sketches hold counts of shingles by hash bucket.  They bound from above how many shingles two sets have in common, so that only pairs
+which may be within a window are compared in full.
 """
 
 from __future__ import annotations
@@ -21,7 +23,6 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from txnwatch.llm.text import lower_words
 from txnwatch.session import read_table, run_folder
@@ -31,6 +32,8 @@ PERCENT = 80
 # Shingles seen again within this many are counted as common; the counts only order the shingles.
 COUNTED_AT_ONCE = 1 << 22
 MOST_COMMON = 1 << 18
+# Ids of documents to compare are sent to all tasks up to this number (16 MB), and joined beyond it.
+MOST_SENT = 2_000_000
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -82,13 +85,28 @@ def common_shingles(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return values[order], places[order]
 
 
+def sketch(own: np.ndarray) -> np.ndarray:
+    """How many shingles fall into each bucket; there are about half to one bucket a shingle, a power of two."""
+    buckets = 1 << max(3, (len(own) // 2).bit_length())
+    return np.bincount((own & np.uint64(buckets - 1)).astype(np.int64), minlength=buckets).astype(np.uint8)
+
+
+def most_in_common(a: np.ndarray, b: np.ndarray) -> int:
+    """The most shingles that two sets with these sketches can share."""
+    while len(a) > len(b):
+        a = a[:len(a) // 2] + a[len(a) // 2:]
+    while len(b) > len(a):
+        b = b[:len(b) // 2] + b[len(b) // 2:]
+    return int(np.minimum(a, b).sum())
+
+
 def _signatures(texts: DataFrame) -> DataFrame:
-    """Per document: number of shingles, a digest of the set and the prefix of its rarest shingles."""
+    """Per document: number of shingles, a digest and a sketch of the set, and the prefix of its rarest shingles."""
     common, places = common_shingles(texts)
 
     def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, keys, prefixes = [], [], []
+            sizes, keys, sketches, prefixes = [], [], [], []
             for text in batch.column(1):
                 own = shingles(text.as_py())
                 rank = np.zeros(len(own), np.int64)
@@ -98,12 +116,14 @@ def _signatures(texts: DataFrame) -> DataFrame:
                 needed = -(-PERCENT * len(own) // 100)  # shingles that a similar set shares at least
                 sizes.append(len(own))
                 keys.append(hashlib.blake2b(own.tobytes(), digest_size=16).digest())
+                sketches.append(sketch(own).tobytes())
                 prefixes.append(own[np.argsort(rank, kind="stable")][:len(own) - needed + 1].view(np.int64))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), pa.array(prefixes, pa.list_(pa.int64()))],
-                ["doc_id", "n_shingles", "set_key", "prefix"])
+                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), pa.array(sketches, pa.binary()),
+                 pa.array(prefixes, pa.list_(pa.int64()))],
+                ["doc_id", "n_shingles", "set_key", "sketch", "prefix"])
 
-    return texts.mapInArrow(sign, "doc_id bigint, n_shingles bigint, set_key binary, prefix array<bigint>")
+    return texts.mapInArrow(sign, "doc_id bigint, n_shingles bigint, set_key binary, sketch binary, prefix array<bigint>")
 
 
 def _sets(texts: DataFrame) -> DataFrame:
@@ -151,42 +171,59 @@ def _open_regions(members: DataFrame) -> DataFrame:
     return regions.where("low < high").groupBy("size", "x", "y").agg(F.min("region").alias("region")).select("region")
 
 
+def _most_in_common(a: pa.Array, b: pa.Array) -> pa.Array:
+    pairs = zip(a.to_pylist(), b.to_pylist())
+    return pa.array([most_in_common(np.frombuffer(x, np.uint8), np.frombuffer(y, np.uint8)) for x, y in pairs], pa.int64())
+
+
+def _within_window(tables: Tables, pairs: DataFrame, sketches: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs ``(id, pivot_id)`` that are within two radii, with the sizes of their intersection and union."""
+    least = 2 * PERCENT - 100
+    of_pivot = lambda sets, *columns: sets.select(F.col("id").alias("pivot_id"), *(F.col(c).alias(f"pivot_{c}") for c in columns))
+    bounded = pairs.join(sketches, "id").join(of_pivot(sketches, "n", "sketch"), "pivot_id").withColumn("most", F.arrow_udf(_most_in_common, "bigint")("sketch", "pivot_sketch"))
+    close = tables.keep(bounded.where(100 * F.col("most") >= least * (F.col("n") + F.col("pivot_n") - F.col("most"))).select("id", "pivot_id"))
+    wanted = tables.keep(close.select(F.col("id").alias("doc_id")).union(close.select("pivot_id")).distinct())
+    few = wanted.count() <= MOST_SENT
+    sets = tables.keep(_sets(texts.join(F.broadcast(wanted) if few else wanted, "doc_id", "left_semi")))
+    common = F.size(F.array_intersect("members", "pivot_members")).cast("long")
+    compared = close.join(sets, "id").join(of_pivot(sets, "members"), "pivot_id").select(
+        "id", "pivot_id", common.alias("common"), (F.size("members") + F.size("pivot_members") - common).alias("either"))
+    return tables.keep(compared.where(100 * F.col("common") >= least * F.col("either")))
+
+
 def similar_classes(tables: Tables, classes: DataFrame, texts: DataFrame) -> DataFrame | None:
-    """Groups of classes ``(rep, n, prefix)`` connected by similar pairs, as ``(id, label)``; None without any."""
+    """Groups of classes ``(rep, n, sketch, prefix)`` connected by similar pairs, as ``(id, label)``; None without any."""
     spread = classes.select(F.explode("prefix").alias("region"), F.col("rep").alias("id"), "n", F.col("rep").alias("label"))
     regions = tables.keep(spread.join(tables.keep(_open_regions(spread)), "region"))
-    wanted = regions.select(F.col("id").alias("doc_id")).distinct()
-    sets = tables.keep(_sets(texts.join(wanted, "doc_id", "left_semi")))
-    radius = 1 - PERCENT / 100
-    links, labels, pivots_each = None, None, 1
+    sketches = tables.keep(classes.select(F.col("rep").alias("id"), "n", "sketch").join(regions.select("id").distinct(), "id", "left_semi"))
+    labels, pivots_each = None, 1
     while not regions.isEmpty():
-        sized = regions.withColumn("group_size", F.count("*").over(Window.partitionBy("region", "label")))
-        place = F.row_number().over(Window.partitionBy("region").orderBy("group_size", "id"))
-        pivots = tables.keep(sized.withColumn("place", place).where(F.col("place") <= pivots_each).select(
-            "region", *(F.col(c).alias(f"pivot_{c}") for c in regions.columns if c != "region")))
-        near = (F.col("label") != F.col("pivot_label")) & (100 * F.least("n", "pivot_n") >= PERCENT * F.greatest("n", "pivot_n"))
-        if "away" in regions.columns:  # distance to the first pivot of the region, null where sizes ruled the pair out
-            near &= F.coalesce(F.abs(F.col("away") - F.col("pivot_away")) <= radius + 1e-9, F.lit(True))
+        # One pivot for each share of the labels, whatever the size of their groups.
+        share = F.pmod(F.xxhash64("label"), F.lit(pivots_each))
+        chosen = regions.groupBy("region", share.alias("share")).agg(F.min(F.struct(F.xxhash64("label", F.lit(pivots_each)), "id", "n", "label")).alias("pivot"))
+        pivots = tables.keep(chosen.select("region", *(F.col(f"pivot.{c}").alias(f"pivot_{c}") for c in ("id", "n", "label"))))
+        near = (F.col("label") != F.col("pivot_label")) & (100 * F.least("n", "pivot_n") >= (2 * PERCENT - 100) * F.greatest("n", "pivot_n"))
         pairs = tables.keep(regions.join(pivots, "region").where(near).select("id", "pivot_id").distinct())
-        common = F.size(F.array_intersect("members", "pivot_members")).cast("long")
-        compared = tables.keep(pairs.join(sets, "id").join(
-            sets.select(F.col("id").alias("pivot_id"), F.col("members").alias("pivot_members")), "pivot_id").select(
-            "id", "pivot_id", common.alias("common"), (F.size("members") + F.size("pivot_members") - common).alias("either")))
-        found = compared.where(100 * F.col("common") >= PERCENT * F.col("either")).select(
-            F.col("id").alias("a"), F.col("pivot_id").alias("b"))
+        compared = _within_window(tables, pairs, sketches, texts)
+        linked = 100 * F.col("common") >= PERCENT * F.col("either")
+        found = compared.where(linked).select(F.col("id").alias("a"), F.col("pivot_id").alias("b"))
         if not found.isEmpty():
-            links = found if links is None else labels.select(F.col("id").alias("a"), F.col("label").alias("b")).union(found)
-            labels = connected(tables, links)
-        if "away" not in regions.columns:
-            first = pivots.select("region", "pivot_id")
-            distances = compared.select("id", "pivot_id", (1 - F.col("common") / F.col("either")).alias("away"))
-            regions = regions.join(first, "region").join(distances, ["id", "pivot_id"], "left").drop("pivot_id")
-        rest = regions.join(pivots.select("region", F.col("pivot_id").alias("id")), ["region", "id"], "left_anti").drop("label")
+            labels = connected(tables, found if labels is None else labels.select(F.col("id").alias("a"), F.col("label").alias("b")).union(found))
+        met = tables.keep(regions.join(pivots.select("region", "pivot_id"), "region").join(compared, ["id", "pivot_id"]).select(
+            "region", "id", "n", "pivot_id", (F.col("common") / F.col("either")).alias("similarity"), linked.alias("linked")))
+        owned = tables.keep(met.where("linked").groupBy("region", "id").agg(F.max(F.struct("similarity", "pivot_id")).alias("nearest")).select(
+            "region", "id", F.col("nearest.pivot_id").alias("pivot_id")))
+        # Members too near to the pivot are more than a radius away from all that is only copied to its cell.
+        edge = met.where("not linked").groupBy("region", "pivot_id").agg((F.max("similarity") + 1 - PERCENT / 100 + 1e-9).alias("edge"))
+        cells = met.join(owned.select("region", "pivot_id").distinct().join(edge, ["region", "pivot_id"]), ["region", "pivot_id"]).where(
+            "not linked or similarity <= edge").select(F.xxhash64("region", "pivot_id").alias("region"), "id", "n")
+        gone = owned.select("region", "id").union(pivots.select("region", "pivot_id")).distinct()
+        rest = regions.select("region", "id", "n").join(gone, ["region", "id"], "left_anti").union(cells)
         if labels is None:
             rest = rest.withColumn("label", F.col("id"))
         else:
-            rest = rest.join(labels, "id", "left").withColumn("label", F.coalesce("label", "id"))
-        rest = tables.keep(rest.select("region", "id", "n", "label", "away"))
+            rest = rest.join(labels, "id", "left").select("region", "id", "n", F.coalesce("label", "id").alias("label"))
+        rest = tables.keep(rest)
         regions = tables.keep(rest.join(_open_regions(rest), "region"))
         pivots_each *= 4
     return labels
@@ -206,8 +243,8 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     signed = tables.keep(_signatures(texts))
     usable = signed.where("n_shingles > 0 and doc_id is not null")
     first = usable.groupBy("set_key", F.col("n_shingles").alias("n")).agg(
-        F.min(F.struct("doc_id", "prefix")).alias("first"), F.max("doc_id").alias("last"))
-    classes = tables.keep(first.select("set_key", "n", F.col("first.doc_id").alias("rep"), "first.prefix", "last"))
+        F.min(F.struct("doc_id", "sketch", "prefix")).alias("first"), F.max("doc_id").alias("last"))
+    classes = tables.keep(first.select("set_key", "n", F.col("first.doc_id").alias("rep"), "first.sketch", "first.prefix", "last"))
     labels = similar_classes(tables, classes, texts)
     # Exact copies link to their class, similar classes to each other.
     copies = usable.join(classes.where("rep < last").select("set_key", "rep"), "set_key").where("rep < doc_id").select(
