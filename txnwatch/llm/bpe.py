@@ -7,11 +7,13 @@ adjacent pairs, and the parts form a linked list, so a pre-token of n bytes take
 
 from __future__ import annotations
 
+import array
 import base64
-import gc
+import hashlib
 import heapq
 import os
 import re
+from collections.abc import Iterable
 from itertools import chain
 
 import numpy as np
@@ -28,6 +30,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # white space is listed because the standard module's own class also holds four control characters.
 _SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
 CHUNKS = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
+MOST_KNOWN = 1 << 20  # chunks, of about 200 bytes each
 DEFAULT_RANKS = "byte_bpe_multi_50k.tiktoken"
 
 
@@ -99,8 +102,12 @@ class ByteBpe:
         self.ranks = {token: rank for rank, token in enumerate(tokens)}
         self.whole = PerfectHash(tokens)
         self.byte_ids = [self.ranks[bytes([b])] for b in range(256)]
+        self.known: dict[str, bytes] = {}
         self.pair_ids = {(a, b): self.ranks.get(bytes([a, b]), len(tokens)) for a in range(256) for b in range(256)}
 
+    def __reduce__(self):
+        return _of_process, (hashlib.sha256(b"".join(self.tokens)).digest(), self.tokens, self.pattern)
+
     def merge(self, piece: bytes) -> list[int]:
         """Merge the bytes of a piece, lowest rank first and leftmost among equals."""
         rank_of, end, none = self.ranks.get, len(piece), len(self.tokens)
@@ -137,46 +144,58 @@ class ByteBpe:
             at = after[at]
         return merged
 
-    def encode_pieces(self, pieces: list[str]) -> list[tuple[int, ...]]:
-        """Ids of each pre-token: one perfect-hash lookup for all, merging for those it misses."""
+    def encode_pieces(self, pieces: list[str]) -> list[bytes]:
+        """Ids of each pre-token as 32-bit integers: one perfect-hash lookup for all, merging for those it misses."""
         raw = [piece.encode() for piece in pieces]
         found = self.whole.candidates(raw).tolist()
-        return [(i,) if i >= 0 and self.tokens[i] == piece else tuple(self.merge(piece))
+        pack = array.array
+        return [pack("i", (i,) if i >= 0 and self.tokens[i] == piece else self.merge(piece)).tobytes()
                 for i, piece in zip(found, raw, strict=True)]
 
-    def encode_chunks(self, chunks: list[str], known: dict[str, tuple[int, ...]]) -> list[tuple[int, ...]]:
-        """Ids of each chunk, split by the pattern.  ``known`` holds the pre-tokens resolved so far."""
-        pieces = list(map(regex.compile(self.pattern).findall, chunks))
-        new = list(set(chain.from_iterable(pieces)).difference(known))
-        known.update(zip(new, self.encode_pieces(new), strict=True))
-        return [known[own[0]] if len(own) == 1 else tuple(chain.from_iterable(map(known.__getitem__, own))) for own in pieces]
+    def learn(self, chunks: Iterable[str]) -> None:
+        """Encode chunks that are not known yet, split by the pattern."""
+        new = [*set(chunks).difference(self.known)]
+        split = regex.compile(self.pattern).findall
+        pieces = [own if len(own := split(chunk)) > 1 else None for chunk in new]
+        whole = [chunk for chunk, own in zip(new, pieces) if own is None]
+        parts = [*set(chain.from_iterable(filter(None, pieces))).difference(self.known)]
+        self.known.update(zip(whole, self.encode_pieces(whole), strict=True))
+        encoded = dict(zip(parts, self.encode_pieces(parts), strict=True))
+        for chunk, own in zip(new, pieces):
+            if own is not None:
+                self.known[chunk] = b"".join([encoded.get(piece) or self.known[piece] for piece in own])
 
     def encode_batch(self, texts: list[str | None]) -> pa.ListArray:
-        """Ids of each text as one Arrow list array.  Each distinct chunk of the batch is encoded once."""
-        gc.disable()  # the millions of small tuples made here hold no cycles
-        try:
-            return self._encode(texts)
-        finally:
-            gc.enable()
-
-    def _encode(self, texts: list[str | None]) -> pa.ListArray:
-        known: dict[str, tuple[int, ...]] = {}
-        pieces: dict[str, tuple[int, ...]] = {}
+        """Ids of each text as one Arrow list array.
+
+        Chunks stay known from batch to batch, up to a number that bounds the memory.
+        """
         offsets, ids = [0], []
-        for some in range(0, len(texts), 500):
-            chunked = [CHUNKS.findall(text or "") for text in texts[some:some + 500]]
-            new = list(set(chain.from_iterable(chunked)).difference(known))
-            known.update(zip(new, self.encode_chunks(new, pieces), strict=True))
+        for low in range(0, len(texts), 200):
+            chunked = [CHUNKS.findall(text or "") for text in texts[low:low + 200]]
+            if len(self.known) > MOST_KNOWN:
+                self.known.clear()
+            self.learn(chain.from_iterable(chunked))
             for chunks in chunked:
-                ids.append(np.fromiter(chain.from_iterable(map(known.__getitem__, chunks)), np.int32))
-                offsets.append(offsets[-1] + len(ids[-1]))
-        flat = np.concatenate(ids) if ids else np.zeros(0, np.int32)
-        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(flat, pa.int32()))
+                ids.append(b"".join(map(self.known.__getitem__, chunks)))
+                offsets.append(offsets[-1] + len(ids[-1]) // 4)
+        flat = pa.Array.from_buffers(pa.int32(), offsets[-1], [None, pa.py_buffer(b"".join(ids))])
+        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), flat)
 
     def decode(self, ids) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids))
 
 
+# Encoders of this process.  Tasks that follow each other in one worker share what is known.
+_ENCODERS: dict[tuple[bytes, str], ByteBpe] = {}
+
+
+def _of_process(digest: bytes, tokens: list[bytes], pattern: str) -> ByteBpe:
+    if (digest, pattern) not in _ENCODERS:
+        _ENCODERS[digest, pattern] = ByteBpe(tokens, pattern)
+    return _ENCODERS[digest, pattern]
+
+
 def load_bpe(path: str | None = None, pattern: str = SPLIT_PATTERN) -> ByteBpe:
     """The encoder for a rank file; by default the multilingual one in the folder TOKENIZER_DIR."""
     return ByteBpe(read_ranks(path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_RANKS)), pattern)
