@@ -3,14 +3,14 @@
 1. Documents with equal shingle sets are one class, and the join works on classes.
 2. Two sets of the wanted similarity share a shingle among their rarest ones (the prefix).  Every shingle
    of a prefix opens a region that holds the classes having it.  Regions with the same members are one.
-3. In each region some classes are pivots.  Members within the radius of a pivot are connected with it, and the
-   nearest such pivot owns them: they leave the region for the pivot's cell.  By the triangle inequality, whatever is within
-   the radius of a member of that cell is within two radii of its pivot, so the classes in this window are copied to the cell.
-4. Cells and what is left of the region are regions of the next round.  A region ends when all its members are
-   connected, because more links would not change the groups.
+3. In each region some classes are pivots, which all other members are compared with.  Members within the radius are
+   connected with the pivot.  By the triangle inequality, two members can only be within the radius of each other if their
+   distances to the first pivot differ by no more than the radius.  Later pivots are therefore compared with the members in their
+   window only.  Pivots leave, and the rest of the region is joined again.
+4. A region ends when all its members are connected, because more links would not change the groups.
 
 Sketches hold counts of shingles by hash bucket.  They bound from above how many shingles two sets have in common, so that only pairs
-which may be within a window are compared in full.
+which may be similar are compared in full.
 """
 
 from __future__ import annotations
@@ -176,19 +176,26 @@ def _most_in_common(a: pa.Array, b: pa.Array) -> pa.Array:
     return pa.array([most_in_common(np.frombuffer(x, np.uint8), np.frombuffer(y, np.uint8)) for x, y in pairs], pa.int64())
 
 
-def _within_window(tables: Tables, pairs: DataFrame, sketches: DataFrame, texts: DataFrame) -> DataFrame:
-    """The pairs ``(id, pivot_id)`` that are within two radii, with the sizes of their intersection and union."""
-    least = 2 * PERCENT - 100
+def _compared(tables: Tables, pairs: DataFrame, sketches: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs ``(id, pivot_id)`` that may be similar, with the sizes of their intersection and union."""
     of_pivot = lambda sets, *columns: sets.select(F.col("id").alias("pivot_id"), *(F.col(c).alias(f"pivot_{c}") for c in columns))
-    bounded = pairs.join(sketches, "id").join(of_pivot(sketches, "n", "sketch"), "pivot_id").withColumn("most", F.arrow_udf(_most_in_common, "bigint")("sketch", "pivot_sketch"))
-    close = tables.keep(bounded.where(100 * F.col("most") >= least * (F.col("n") + F.col("pivot_n") - F.col("most"))).select("id", "pivot_id"))
+    bounded = pairs.join(sketches, "id").join(of_pivot(sketches, "n", "sketch"), "pivot_id").withColumn(
+        "most", F.arrow_udf(_most_in_common, "bigint")("sketch", "pivot_sketch"))
+    close = tables.keep(bounded.where(100 * F.col("most") >= PERCENT * (F.col("n") + F.col("pivot_n") - F.col("most"))).select("id", "pivot_id"))
     wanted = tables.keep(close.select(F.col("id").alias("doc_id")).union(close.select("pivot_id")).distinct())
     few = wanted.count() <= MOST_SENT
     sets = tables.keep(_sets(texts.join(F.broadcast(wanted) if few else wanted, "doc_id", "left_semi")))
     common = F.size(F.array_intersect("members", "pivot_members")).cast("long")
-    compared = close.join(sets, "id").join(of_pivot(sets, "members"), "pivot_id").select(
-        "id", "pivot_id", common.alias("common"), (F.size("members") + F.size("pivot_members") - common).alias("either"))
-    return tables.keep(compared.where(100 * F.col("common") >= least * F.col("either")))
+    return tables.keep(close.join(sets, "id").join(of_pivot(sets, "members"), "pivot_id").select(
+        "id", "pivot_id", common.alias("common"), (F.size("members") + F.size("pivot_members") - common).alias("either")))
+
+
+def _labelled(rows: DataFrame, labels: DataFrame | None, key: str, name: str) -> DataFrame:
+    """Add the label of the class in ``key``: its own id while it is connected with nothing."""
+    if labels is None:
+        return rows.withColumn(name, F.col(key))
+    return rows.join(labels.select(F.col("id").alias(key), F.col("label").alias("_label")), key, "left").withColumn(
+        name, F.coalesce("_label", key)).drop("_label")
 
 
 def similar_classes(tables: Tables, classes: DataFrame, texts: DataFrame) -> DataFrame | None:
@@ -196,34 +203,26 @@ def similar_classes(tables: Tables, classes: DataFrame, texts: DataFrame) -> Dat
     spread = classes.select(F.explode("prefix").alias("region"), F.col("rep").alias("id"), "n", F.col("rep").alias("label"))
     regions = tables.keep(spread.join(tables.keep(_open_regions(spread)), "region"))
     sketches = tables.keep(classes.select(F.col("rep").alias("id"), "n", "sketch").join(regions.select("id").distinct(), "id", "left_semi"))
-    labels, pivots_each = None, 1
+    radius = 1 - PERCENT / 100
+    regions, labels, pivots_each = regions.withColumn("away", F.lit(None).cast("double")), None, 1
     while not regions.isEmpty():
         # One pivot for each share of the labels, whatever the size of their groups.
         share = F.pmod(F.xxhash64("label"), F.lit(pivots_each))
-        chosen = regions.groupBy("region", share.alias("share")).agg(F.min(F.struct(F.xxhash64("label", F.lit(pivots_each)), "id", "n", "label")).alias("pivot"))
-        pivots = tables.keep(chosen.select("region", *(F.col(f"pivot.{c}").alias(f"pivot_{c}") for c in ("id", "n", "label"))))
-        near = (F.col("label") != F.col("pivot_label")) & (100 * F.least("n", "pivot_n") >= (2 * PERCENT - 100) * F.greatest("n", "pivot_n"))
-        pairs = tables.keep(regions.join(pivots, "region").where(near).select("id", "pivot_id").distinct())
-        compared = _within_window(tables, pairs, sketches, texts)
-        linked = 100 * F.col("common") >= PERCENT * F.col("either")
-        found = compared.where(linked).select(F.col("id").alias("a"), F.col("pivot_id").alias("b"))
+        first = F.struct(F.xxhash64("label", F.lit(pivots_each)), "id", "n", "label", "away")
+        pivots = tables.keep(regions.groupBy("region", share.alias("share")).agg(F.min(first).alias("pivot")).select(
+            "region", *(F.col(f"pivot.{c}").alias(f"pivot_{c}") for c in ("id", "n", "label", "away"))))
+        near = (F.col("label") != F.col("pivot_label")) & (100 * F.least("n", "pivot_n") >= PERCENT * F.greatest("n", "pivot_n"))
+        in_window = F.coalesce(F.abs(F.col("away") - F.col("pivot_away")) <= radius + 1e-9, F.lit(True))  # null where it was not measured
+        pairs = tables.keep(regions.join(pivots, "region").where(near & in_window).select("id", "pivot_id").distinct())
+        compared = _compared(tables, pairs, sketches, texts)
+        found = compared.where(100 * F.col("common") >= PERCENT * F.col("either")).select(F.col("id").alias("a"), F.col("pivot_id").alias("b"))
         if not found.isEmpty():
             labels = connected(tables, found if labels is None else labels.select(F.col("id").alias("a"), F.col("label").alias("b")).union(found))
-        met = tables.keep(regions.join(pivots.select("region", "pivot_id"), "region").join(compared, ["id", "pivot_id"]).select(
-            "region", "id", "n", "pivot_id", (F.col("common") / F.col("either")).alias("similarity"), linked.alias("linked")))
-        owned = tables.keep(met.where("linked").groupBy("region", "id").agg(F.max(F.struct("similarity", "pivot_id")).alias("nearest")).select(
-            "region", "id", F.col("nearest.pivot_id").alias("pivot_id")))
-        # Members too near to the pivot are more than a radius away from all that is only copied to its cell.
-        edge = met.where("not linked").groupBy("region", "pivot_id").agg((F.max("similarity") + 1 - PERCENT / 100 + 1e-9).alias("edge"))
-        cells = met.join(owned.select("region", "pivot_id").distinct().join(edge, ["region", "pivot_id"]), ["region", "pivot_id"]).where(
-            "not linked or similarity <= edge").select(F.xxhash64("region", "pivot_id").alias("region"), "id", "n")
-        gone = owned.select("region", "id").union(pivots.select("region", "pivot_id")).distinct()
-        rest = regions.select("region", "id", "n").join(gone, ["region", "id"], "left_anti").union(cells)
-        if labels is None:
-            rest = rest.withColumn("label", F.col("id"))
-        else:
-            rest = rest.join(labels, "id", "left").select("region", "id", "n", F.coalesce("label", "id").alias("label"))
-        rest = tables.keep(rest)
+        if pivots_each == 1:
+            distances = compared.select("id", "pivot_id", (1 - F.col("common") / F.col("either")).alias("away"))
+            regions = regions.drop("away").join(pivots.select("region", "pivot_id"), "region").join(distances, ["id", "pivot_id"], "left").drop("pivot_id")
+        rest = regions.join(pivots.select("region", F.col("pivot_id").alias("id")), ["region", "id"], "left_anti").drop("label")
+        rest = tables.keep(_labelled(rest, labels, "id", "label").select("region", "id", "n", "label", "away"))
         regions = tables.keep(rest.join(_open_regions(rest), "region"))
         pivots_each *= 4
     return labels
