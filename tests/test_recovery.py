@@ -83,7 +83,8 @@ def test_live_metrics_refresh_without_new_payments(spark, scratch):
 
 
 @pytest.mark.parametrize("payload", ["{'account_id': 5}", '{"account_id": 5} trailing', '{"account_id": 5} {"account_id": 6}',
-                                     '{"account_id": 5}, {"account_id": 6}', '{"account_id": 5}]', '[{"account_id": 5}]'])
+                                     '{"account_id": 5}, {"account_id": 6}', '{"account_id": 5}]', '[{"account_id": 5}]',
+                                     '{"account_id": 5}],[{}', 'null', '5', '', '{}, {}', '{"account_id": 5'])
 def test_text_that_is_not_one_json_object_is_quarantined(spark, payload):
     parsed = messages(spark, [payload]).select(parse_payload(F.col("payload")).alias("p")).first()["p"]
     assert parsed["account_id"] is None and not parsed["is_object"]

@@ -1,6 +1,7 @@
 """Permissive parsing of JSON payment payloads, entirely JVM-side.
 
-The payload is read once with ``from_json``.  Numeric fields use Spark's own
+The payload is read once with ``from_json``, as the first of two elements of a JSON array.  Text that is
+not exactly one object gives no such pair.  Numeric fields use Spark's own
 typed conversion, which nulls only the mistyped field (a quoted number, a
 float where an integer is expected).  ``location`` and ``transaction_method``
 are read as VARIANT so that only genuine JSON strings are kept; a number or an
@@ -14,8 +15,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_CORRUPT = "_corrupt_record"
-
 # Payload fields as read by from_json; the two free-text fields stay VARIANT
 # until their JSON type has been checked.
 _READ_SCHEMA = T.StructType(
@@ -26,13 +25,11 @@ _READ_SCHEMA = T.StructType(
         T.StructField("location", T.VariantType()),
         T.StructField("transaction_method", T.VariantType()),
         T.StructField("user_transactions_last_24h", T.IntegerType()),
-        T.StructField(_CORRUPT, T.StringType()),
     ]
 )
 
 _JSON_OPTIONS = {
     "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": _CORRUPT,
     "allowNonNumericNumbers": "false",
     "allowSingleQuotes": "false",
 }
@@ -52,22 +49,12 @@ def _json_string(v: Column) -> Column:
     return F.when(F.schema_of_variant(v) == F.lit("STRING"), F.variant_get(v, "$", "string"))
 
 
-def _one_document(payload: Column) -> Column:
-    """True when the text is one JSON value that ends with a brace.
-
-    ``from_json`` reads the first value and ignores what follows it.  Inside brackets, anything that
-    follows makes the text invalid or a list of several values.
-    """
-    alone = F.coalesce(F.json_array_length(F.concat(F.lit("["), payload, F.lit("]"))) == 1, F.lit(False))
-    return payload.rlike(r"\}\s*\z") & alone
-
-
 def read_payload(payload: Column) -> Column:
-    """The raw from_json struct; select it as its own column and pass it to ``typed_fields``.
+    """The payload and an empty object as an array; select it as its own column and pass it to ``typed_fields``.
 
     Keeping the parse in one column lets Spark evaluate it once per row.
     """
-    return F.from_json(payload, _READ_SCHEMA, _JSON_OPTIONS)
+    return F.from_json(F.concat(F.lit("["), payload, F.lit(",{}]")), T.ArrayType(_READ_SCHEMA), _JSON_OPTIONS)
 
 
 def parse_payload(payload: Column) -> Column:
@@ -76,18 +63,13 @@ def parse_payload(payload: Column) -> Column:
     ``is_object`` is true when the payload is a JSON object.  For anything else
     (null, empty, truncated, not JSON, a top-level array) all six fields are null.
     """
-    return typed_fields(read_payload(payload), payload)
-
-
-def typed_fields(raw: Column, payload: Column) -> Column:
-    """Typed payment fields from a ``read_payload`` struct (see ``parse_payload``)."""
-    # Only rows flagged corrupt need the second look: a valid object whose
-    # fields were mistyped is still an object.
-    is_object = (
-        F.when(payload.isNull(), F.lit(False))
-        .when(raw.isNotNull() & raw[_CORRUPT].isNull(), F.lit(True))
-        .otherwise(F.json_object_keys(payload).isNotNull() & F.try_parse_json(payload).isNotNull())
-    ) & _one_document(payload)
+    return typed_fields(read_payload(payload))
+
+
+def typed_fields(pair: Column) -> Column:
+    """Typed payment fields from a ``read_payload`` array (see ``parse_payload``)."""
+    raw = F.get(pair, F.lit(0))
+    is_object = F.coalesce((F.size(pair) == 2) & raw.isNotNull(), F.lit(False))
     fields = {
         "account_id": raw["account_id"],
         "transaction_amount": raw["transaction_amount"],

@@ -40,7 +40,7 @@ def parse_messages(messages: DataFrame, *, keep: tuple[str, ...] = ()) -> DataFr
                           read_payload(F.col("payload")).alias("_raw"))
     fields = raw.select(
         "kafka_partition", "msg_offset", *keep,
-        F.inline(F.array(typed_fields(F.col("_raw"), F.col("payload")))),
+        F.inline(F.array(typed_fields(F.col("_raw")))),
     )
     return fields.select("kafka_partition", "msg_offset", *keep, *WIRE_FIELDS, "is_object")
 
