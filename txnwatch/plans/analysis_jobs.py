@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 
 from txnwatch.operators import evaluation as ev
 from txnwatch.operators import history, sampling
+from txnwatch.operators.drift import feature_drift
+from txnwatch.schemas import FEATURES
 from txnwatch.session import read_table
 
 
@@ -163,3 +165,26 @@ def smote_approximate_job(spark, tables_dir, seed: int = 42):
     from txnwatch.operators.smote import smote
 
     return smote(_training(spark, tables_dir), key="sample_id", label="is_fraud", k=5, seed=seed, exact=False)
+
+
+def training_drift_job(spark, tables_dir):
+    """How far stored payments have moved from the training table, per model feature, to tell when retraining is due."""
+    return feature_drift(_training(spark, tables_dir), _stored(spark, tables_dir))
+
+
+_DRIFT_VALUES = " UNION ALL ".join(
+    f"SELECT '{feature}' AS feature, {feature}::DOUBLE AS value, {trained} AS trained FROM {table}"
+    for feature in FEATURES for table, trained in (("training_samples", 1), ("scored_transactions", 0)))
+
+TRAINING_DRIFT_SQL = f"""
+WITH v AS ({_DRIFT_VALUES}), u AS (SELECT feature, CASE WHEN isnan(value) THEN NULL ELSE value END AS value, trained FROM v),
+r AS (SELECT feature, min(value) AS low, max(value) AS high FROM u WHERE trained = 1 GROUP BY feature),
+c AS (SELECT feature, value, sum(trained) AS t, sum(1 - trained) AS s FROM u WHERE value IS NOT NULL GROUP BY feature, value),
+d AS (SELECT feature, abs(sum(t) OVER w / nullif(sum(t) OVER a, 0)::DOUBLE - sum(s) OVER w / nullif(sum(s) OVER a, 0)::DOUBLE) AS distance
+      FROM c WINDOW w AS (PARTITION BY feature ORDER BY value), a AS (PARTITION BY feature)),
+m AS (SELECT feature, max(distance) AS max_distance FROM d GROUP BY feature)
+SELECT u.feature, count(*) FILTER (WHERE trained = 0 AND value IS NOT NULL)::BIGINT AS stored_values,
+       count(*) FILTER (WHERE trained = 0 AND value IS NULL)::BIGINT AS missing,
+       count(*) FILTER (WHERE trained = 0 AND (value < low OR value > high))::BIGINT AS outside_range, any_value(max_distance) AS max_distance
+FROM u LEFT JOIN r ON u.feature = r.feature LEFT JOIN m ON u.feature = m.feature GROUP BY u.feature
+"""
