@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from txnwatch.operators import evaluation as ev
 from txnwatch.operators import history, sampling
 from txnwatch.operators.drift import feature_drift
+from txnwatch.operators.locations import repaired_locations
 from txnwatch.schemas import FEATURES
 from txnwatch.session import read_table
 
@@ -188,3 +189,8 @@ SELECT u.feature, count(*) FILTER (WHERE trained = 0 AND value IS NOT NULL)::BIG
        count(*) FILTER (WHERE trained = 0 AND (value < low OR value > high))::BIGINT AS outside_range, any_value(max_distance) AS max_distance
 FROM u LEFT JOIN r ON u.feature = r.feature LEFT JOIN m ON u.feature = m.feature GROUP BY u.feature
 """
+
+
+def location_repair_job(spark, tables_dir):
+    """The country meant by every stored location, so that payments with a misspelt one can be placed on the map."""
+    return repaired_locations(_stored(spark, tables_dir), read_table(spark, tables_dir, "country_places"))
