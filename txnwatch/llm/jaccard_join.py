@@ -7,10 +7,12 @@
    connected with the pivot.  By the triangle inequality, two members can only be within the radius of each other if their
    distances to the first pivot differ by no more than the radius.  Later pivots are therefore compared with the members in their
    window only.  Pivots leave, and the rest of the region is joined again.
-4. A region ends when all its members are connected, because more links would not change the groups.
+4. A region ends when all its members are connected, because more links would not change the groups.  Before the first round,
+   every class is compared with one pivot of all its regions, which connects most of a large group of near copies at once.
 
-Sketches hold counts of shingles by hash bucket.  They bound from above how many shingles two sets have in common, so that only pairs
-which may be similar are compared in full.
+Two bounds keep sets that cannot be similar from being compared, and lose no link.  Parities (whether an odd number of shingles falls
+into each of 512 buckets) bound from below how many shingles only one of two sets has; they travel with the members of a region, so
+other pairs never leave the join.  Sketches hold counts by bucket and bound from above how many shingles two sets have in common.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnwatch.llm.text import lower_words
@@ -34,6 +36,7 @@ COUNTED_AT_ONCE = 1 << 22
 MOST_COMMON = 1 << 18
 # Ids of documents to compare are sent to all tasks up to this number (16 MB), and joined beyond it.
 MOST_SENT = 2_000_000
+PARITY_WORDS = 8  # of 64 buckets each
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -91,6 +94,19 @@ def sketch(own: np.ndarray) -> np.ndarray:
     return np.bincount((own & np.uint64(buckets - 1)).astype(np.int64), minlength=buckets).astype(np.uint8)
 
 
+def parities(own: np.ndarray) -> np.ndarray:
+    """One bit for each bucket: whether an odd number of shingles falls into it."""
+    buckets = 64 * PARITY_WORDS
+    odd = np.bincount((own >> np.uint64(40)).astype(np.int64) % buckets, minlength=buckets) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
+def may_be_similar(n: str, other_n: str, bits: str, other_bits: str) -> Column:
+    """Whether sets of these sizes and parities can be similar: each differing bit is a shingle that one of them lacks."""
+    differing = sum((F.bit_count(F.col(bits)[i].bitwiseXOR(F.col(other_bits)[i])) for i in range(PARITY_WORDS)), F.lit(0))
+    return (100 + PERCENT) * differing <= (100 - PERCENT) * (F.col(n) + F.col(other_n))
+
+
 def most_in_common(a: np.ndarray, b: np.ndarray) -> int:
     """The most shingles that two sets with these sketches can share."""
     while len(a) > len(b):
@@ -101,12 +117,12 @@ def most_in_common(a: np.ndarray, b: np.ndarray) -> int:
 
 
 def _signatures(texts: DataFrame) -> DataFrame:
-    """Per document: number of shingles, a digest and a sketch of the set, and the prefix of its rarest shingles."""
+    """Per document: number of shingles, a digest, a sketch and the parities of the set, and the prefix of its rarest shingles."""
     common, places = common_shingles(texts)
 
     def sign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, keys, sketches, prefixes = [], [], [], []
+            sizes, keys, sketches, bits, prefixes = [], [], [], [], []
             for text in batch.column(1):
                 own = shingles(text.as_py())
                 rank = np.zeros(len(own), np.int64)
@@ -117,13 +133,15 @@ def _signatures(texts: DataFrame) -> DataFrame:
                 sizes.append(len(own))
                 keys.append(hashlib.blake2b(own.tobytes(), digest_size=16).digest())
                 sketches.append(sketch(own).tobytes())
+                bits.append(parities(own))
                 prefixes.append(own[np.argsort(rank, kind="stable")][:len(own) - needed + 1].view(np.int64))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), pa.array(sketches, pa.binary()),
-                 pa.array(prefixes, pa.list_(pa.int64()))],
-                ["doc_id", "n_shingles", "set_key", "sketch", "prefix"])
+                 pa.array(bits, pa.list_(pa.int64())), pa.array(prefixes, pa.list_(pa.int64()))],
+                ["doc_id", "n_shingles", "set_key", "sketch", "bits", "prefix"])
 
-    return texts.mapInArrow(sign, "doc_id bigint, n_shingles bigint, set_key binary, sketch binary, prefix array<bigint>")
+    return texts.mapInArrow(
+        sign, "doc_id bigint, n_shingles bigint, set_key binary, sketch binary, bits array<bigint>, prefix array<bigint>")
 
 
 def _sets(texts: DataFrame) -> DataFrame:
@@ -198,32 +216,54 @@ def _labelled(rows: DataFrame, labels: DataFrame | None, key: str, name: str) ->
         name, F.coalesce("_label", key)).drop("_label")
 
 
+def _pivots(regions: DataFrame, each: int) -> DataFrame:
+    """``each`` pivots of every region at most: one for each share of the labels, whatever the size of their groups."""
+    columns = ["id", "n", "bits", "label", "away"]
+    first = F.struct(F.xxhash64("label", F.lit(each)).alias("order"), *columns)
+    return regions.groupBy("region", F.pmod(F.xxhash64("label"), F.lit(each)).alias("share")).agg(F.min(first).alias("pivot")).select(
+        "region", *(F.col(f"pivot.{c}").alias(f"pivot_{c}") for c in ["order", *columns]))
+
+
+def _candidates(regions: DataFrame, pivots: DataFrame) -> DataFrame:
+    """Members with the pivots of their regions that they may be similar to and are not connected with."""
+    radius = 1 - PERCENT / 100
+    near = (F.col("label") != F.col("pivot_label")) & (100 * F.least("n", "pivot_n") >= PERCENT * F.greatest("n", "pivot_n"))
+    in_window = F.coalesce(F.abs(F.col("away") - F.col("pivot_away")) <= radius + 1e-9, F.lit(True))  # null where it was not measured
+    return regions.join(pivots, "region").where(near & in_window & may_be_similar("n", "pivot_n", "bits", "pivot_bits")).select(
+        "id", "pivot_id", "pivot_order")
+
+
 def similar_classes(tables: Tables, classes: DataFrame, texts: DataFrame) -> DataFrame | None:
-    """Groups of classes ``(rep, n, sketch, prefix)`` connected by similar pairs, as ``(id, label)``; None without any."""
+    """Groups of classes ``(rep, n, sketch, bits, prefix)`` connected by similar pairs, as ``(id, label)``; None without any."""
     spread = classes.select(F.explode("prefix").alias("region"), F.col("rep").alias("id"), "n", F.col("rep").alias("label"))
-    regions = tables.keep(spread.join(tables.keep(_open_regions(spread)), "region"))
+    shared = spread.join(tables.keep(_open_regions(spread)), "region")
+    regions = tables.keep(shared.join(classes.select(F.col("rep").alias("id"), "bits"), "id").withColumn("away", F.lit(None).cast("double")))
     sketches = tables.keep(classes.select(F.col("rep").alias("id"), "n", "sketch").join(regions.select("id").distinct(), "id", "left_semi"))
-    radius = 1 - PERCENT / 100
-    regions, labels, pivots_each = regions.withColumn("away", F.lit(None).cast("double")), None, 1
-    while not regions.isEmpty():
-        # One pivot for each share of the labels, whatever the size of their groups.
-        share = F.pmod(F.xxhash64("label"), F.lit(pivots_each))
-        first = F.struct(F.xxhash64("label", F.lit(pivots_each)), "id", "n", "label", "away")
-        pivots = tables.keep(regions.groupBy("region", share.alias("share")).agg(F.min(first).alias("pivot")).select(
-            "region", *(F.col(f"pivot.{c}").alias(f"pivot_{c}") for c in ("id", "n", "label", "away"))))
-        near = (F.col("label") != F.col("pivot_label")) & (100 * F.least("n", "pivot_n") >= PERCENT * F.greatest("n", "pivot_n"))
-        in_window = F.coalesce(F.abs(F.col("away") - F.col("pivot_away")) <= radius + 1e-9, F.lit(True))  # null where it was not measured
-        pairs = tables.keep(regions.join(pivots, "region").where(near & in_window).select("id", "pivot_id").distinct())
-        compared = _compared(tables, pairs, sketches, texts)
+    labels = None
+
+    def connect(compared: DataFrame) -> DataFrame | None:
         found = compared.where(100 * F.col("common") >= PERCENT * F.col("either")).select(F.col("id").alias("a"), F.col("pivot_id").alias("b"))
-        if not found.isEmpty():
-            labels = connected(tables, found if labels is None else labels.select(F.col("id").alias("a"), F.col("label").alias("b")).union(found))
+        if found.isEmpty():
+            return labels
+        return connected(tables, found if labels is None else labels.select(F.col("id").alias("a"), F.col("label").alias("b")).union(found))
+
+    def still_open(members: DataFrame) -> DataFrame:
+        members = tables.keep(_labelled(members.drop("label"), labels, "id", "label").select("region", "id", "n", "bits", "label", "away"))
+        return tables.keep(members.join(_open_regions(members), "region"))
+
+    if not regions.isEmpty():
+        first = _candidates(regions, _pivots(regions, 1)).groupBy("id").agg(F.min(F.struct("pivot_order", "pivot_id")).alias("pivot"))
+        labels = connect(_compared(tables, tables.keep(first.select("id", "pivot.pivot_id")), sketches, texts))
+        regions = still_open(regions)
+    pivots_each = 1
+    while not regions.isEmpty():
+        pivots = tables.keep(_pivots(regions, pivots_each))
+        compared = _compared(tables, tables.keep(_candidates(regions, pivots).select("id", "pivot_id").distinct()), sketches, texts)
+        labels = connect(compared)
         if pivots_each == 1:
             distances = compared.select("id", "pivot_id", (1 - F.col("common") / F.col("either")).alias("away"))
             regions = regions.drop("away").join(pivots.select("region", "pivot_id"), "region").join(distances, ["id", "pivot_id"], "left").drop("pivot_id")
-        rest = regions.join(pivots.select("region", F.col("pivot_id").alias("id")), ["region", "id"], "left_anti").drop("label")
-        rest = tables.keep(_labelled(rest, labels, "id", "label").select("region", "id", "n", "label", "away"))
-        regions = tables.keep(rest.join(_open_regions(rest), "region"))
+        regions = still_open(regions.join(pivots.select("region", F.col("pivot_id").alias("id")), ["region", "id"], "left_anti"))
         pivots_each *= 4
     return labels
 
@@ -242,8 +282,8 @@ def similar_groups(docs: DataFrame) -> DataFrame:
     signed = tables.keep(_signatures(texts))
     usable = signed.where("n_shingles > 0 and doc_id is not null")
     first = usable.groupBy("set_key", F.col("n_shingles").alias("n")).agg(
-        F.min(F.struct("doc_id", "sketch", "prefix")).alias("first"), F.max("doc_id").alias("last"))
-    classes = tables.keep(first.select("set_key", "n", F.col("first.doc_id").alias("rep"), "first.sketch", "first.prefix", "last"))
+        F.min(F.struct("doc_id", "sketch", "bits", "prefix")).alias("first"), F.max("doc_id").alias("last"))
+    classes = tables.keep(first.select("set_key", "n", F.col("first.doc_id").alias("rep"), "first.sketch", "first.bits", "first.prefix", "last"))
     labels = similar_classes(tables, classes, texts)
     # Exact copies link to their class, similar classes to each other.
     copies = usable.join(classes.where("rep < last").select("set_key", "rep"), "set_key").where("rep < doc_id").select(
