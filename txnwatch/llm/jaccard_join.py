@@ -8,7 +8,8 @@
    distances to the first pivot differ by no more than the radius.  Later pivots are therefore compared with the members in their
    window only.  Pivots leave, and the rest of the region is joined again.
 4. A region ends when all its members are connected, because more links would not change the groups.  Before the first round,
-   every class is compared with one pivot of all its regions, which connects most of a large group of near copies at once.
+   there are passes in which every class is compared with only one pivot of all its regions.  They connect most of a large group of
+   near copies with about one link for each.
 
 Two bounds keep sets that cannot be similar from being compared, and lose no link.  Parities (whether an odd number of shingles falls
 into each of 512 buckets) bound from below how many shingles only one of two sets has; they travel with the members of a region, so
@@ -36,6 +37,7 @@ COUNTED_AT_ONCE = 1 << 22
 MOST_COMMON = 1 << 18
 # Ids of documents to compare are sent to all tasks up to this number (16 MB), and joined beyond it.
 MOST_SENT = 2_000_000
+SINGLE_PASSES = 3  # passes with one pivot for each class
 PARITY_WORDS = 8  # of 64 buckets each
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
@@ -216,10 +218,20 @@ def _labelled(rows: DataFrame, labels: DataFrame | None, key: str, name: str) ->
         name, F.coalesce("_label", key)).drop("_label")
 
 
-def _pivots(regions: DataFrame, each: int) -> DataFrame:
+def _merged(tables: Tables, labels: DataFrame | None, found: DataFrame) -> DataFrame:
+    """Labels after the links ``(a, b)`` are added.  Only groups are linked anew, not their members."""
+    if labels is None:
+        return connected(tables, found)
+    ends = _labelled(_labelled(found, labels, "a", "x"), labels, "b", "y")
+    groups = connected(tables, ends.select(F.col("x").alias("a"), F.col("y").alias("b")).where("a != b").distinct())
+    moved = labels.join(groups.select(F.col("id").alias("label"), F.col("label").alias("lower")), "label", "left")
+    return tables.keep(moved.select("id", F.coalesce("lower", "label").alias("label")).union(groups).distinct())
+
+
+def _pivots(regions: DataFrame, each: int, turn: int = 0) -> DataFrame:
     """``each`` pivots of every region at most: one for each share of the labels, whatever the size of their groups."""
     columns = ["id", "n", "bits", "label", "away"]
-    first = F.struct(F.xxhash64("label", F.lit(each)).alias("order"), *columns)
+    first = F.struct(F.xxhash64("label", F.lit(each), F.lit(turn)).alias("order"), *columns)
     return regions.groupBy("region", F.pmod(F.xxhash64("label"), F.lit(each)).alias("share")).agg(F.min(first).alias("pivot")).select(
         "region", *(F.col(f"pivot.{c}").alias(f"pivot_{c}") for c in ["order", *columns]))
 
@@ -243,17 +255,17 @@ def similar_classes(tables: Tables, classes: DataFrame, texts: DataFrame) -> Dat
 
     def connect(compared: DataFrame) -> DataFrame | None:
         found = compared.where(100 * F.col("common") >= PERCENT * F.col("either")).select(F.col("id").alias("a"), F.col("pivot_id").alias("b"))
-        if found.isEmpty():
-            return labels
-        return connected(tables, found if labels is None else labels.select(F.col("id").alias("a"), F.col("label").alias("b")).union(found))
+        return labels if found.isEmpty() else _merged(tables, labels, found)
 
     def still_open(members: DataFrame) -> DataFrame:
         members = tables.keep(_labelled(members.drop("label"), labels, "id", "label").select("region", "id", "n", "bits", "label", "away"))
         return tables.keep(members.join(_open_regions(members), "region"))
 
-    if not regions.isEmpty():
-        first = _candidates(regions, _pivots(regions, 1)).groupBy("id").agg(F.min(F.struct("pivot_order", "pivot_id")).alias("pivot"))
-        labels = connect(_compared(tables, tables.keep(first.select("id", "pivot.pivot_id")), sketches, texts))
+    for turn in range(SINGLE_PASSES):
+        if regions.isEmpty():
+            break
+        single = _candidates(regions, _pivots(regions, 1, turn)).groupBy("id").agg(F.min(F.struct("pivot_order", "pivot_id")).alias("pivot"))
+        labels = connect(_compared(tables, tables.keep(single.select("id", "pivot.pivot_id")), sketches, texts))
         regions = still_open(regions)
     pivots_each = 1
     while not regions.isEmpty():
