@@ -20,12 +20,21 @@ def trailing_count(df: DataFrame, *, account: str, time: str, window_seconds: in
 
     Rows with a null account or time get a null count and never count for others.
     """
-    length = window_seconds * 1_000_000
     totals = df.where(F.col(account).isNotNull() & F.col(time).isNotNull()).groupBy(
-        F.col(account).alias("_a"), F.col(time).alias("_t")).agg(F.count("*").alias("_n"))
-    us = F.unix_micros("_t")
-    laid_out = totals.select("*", us.alias("_us"), F.floor(us / F.lit(length)).alias("_own")).select(
-        "*", F.explode(F.array(F.col("_own"), F.col("_own") + 1)).alias("_period"))
-    window = Window.partitionBy("_a", "_period").orderBy("_us").rangeBetween(-length, Window.currentRow)
-    counts = laid_out.withColumn(out, F.sum("_n").over(window)).where(F.col("_own") == F.col("_period")).select("_a", "_t", out)
+        F.col(account).alias("_a"), F.col(time).alias("_t")).agg(F.count("*").alias(out))
+    counts = trailing_sums(totals, [out], account="_a", time="_t", window_seconds=window_seconds)
     return df.join(counts, (df[account] == counts["_a"]) & (df[time] == counts["_t"]), "left").drop("_a", "_t")
+
+
+def trailing_sums(totals: DataFrame, values: list[str], *, account: str, time: str, window_seconds: int = DAY_SECONDS) -> DataFrame:
+    """Replace ``values`` by their sums over [t - window, t] of the same account.
+
+    ``totals`` has one row per account and time, and neither is null.
+    """
+    length = window_seconds * 1_000_000
+    us = F.unix_micros(time)
+    laid_out = totals.select(account, time, *values, us.alias("_us"), F.floor(us / F.lit(length)).alias("_own")).select(
+        "*", F.explode(F.array(F.col("_own"), F.col("_own") + 1)).alias("_period"))
+    window = Window.partitionBy(account, "_period").orderBy("_us").rangeBetween(-length, Window.currentRow)
+    summed = laid_out.select(account, time, "_own", "_period", *(F.sum(v).over(window).alias(v) for v in values))
+    return summed.where(F.col("_own") == F.col("_period")).select(account, time, *values)

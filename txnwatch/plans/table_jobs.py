@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from txnwatch.operators import feeds, ids
+from txnwatch.operators.repair import repaired_store, store_differences
 from txnwatch.plans import scoring_jobs as sj
 from txnwatch.schemas import STORED_COLUMNS, TRAINING_SCHEMA
 from txnwatch.session import read_table, run_folder, table_path
@@ -179,3 +180,16 @@ def preview_rows_job(spark, tables_dir, n: int = 5):
 
 PREVIEW_ROWS_SQL = "SELECT * FROM training_samples ORDER BY sample_id LIMIT 5"
 
+
+
+def repair_store(stored: DataFrame, expected: DataFrame, folder: str) -> DataFrame:
+    """Write the repaired store to ``<folder>/scored_transactions.parquet`` and return what was wrong.
+
+    After an outage or a retried write, the store lacks payments or holds them twice.  ``expected`` is
+    the topic scored again.
+    """
+    report = os.path.join(folder, "differences")
+    store_differences(expected, stored).write.parquet(report)
+    differences = stored.sparkSession.read.parquet(report)
+    repaired_store(stored, differences).write.parquet(table_path(folder, "scored_transactions"))
+    return differences
