@@ -1,6 +1,9 @@
 """All addresses and numbers here are made up for the tests."""
 
+import hashlib
+import random
 import re
+import time
 
 from pyspark.sql import functions as F
 
@@ -69,3 +72,34 @@ def test_disguised_spans_are_added_and_other_numbers_stay(documents):
     assert (left, taken) == ([], [])
     # A card beside another number is found as well.
     assert "4539148803436467" not in pii.redact(documents(["word 4539148803436467 4539148 word"]), judge).first()["text"]
+
+
+def test_long_text_full_of_numbers_takes_seconds(documents):
+    text = " ".join(f"+1 555 {i:07d}, (017) 555-{i % 10000:04d}" for i in range(30_000))
+    docs = documents([text, "word"])
+    judge = pii.train_judge(documents(["reach +1 (663) 555-6869 word"] * 20))
+    began = time.monotonic()
+    row = pii.all_spans(docs, judge).orderBy("row.doc_id").select(F.size("strict").alias("strict"), F.size("added").alias("added")).first()
+    assert row["strict"] == len(re.findall(r"\+[0-9][ ().0-9-]+[0-9]", text)) and row["added"] > 0
+    assert time.monotonic() - began < 60
+
+
+def test_added_spans_never_touch_strict_ones(spark):
+    rng = random.Random(4)
+    span = lambda: (lambda start: (start, rng.randrange(4), start + rng.randrange(1, 9), "", "", ""))(rng.randrange(900))
+    sets = [(i, [span() for _ in range(rng.choice([0, 1, 40, 300]))], [span() for _ in range(rng.choice([0, 1, 200]))]) for i in range(40)]
+    table = spark.createDataFrame(sets, f"id int, strict {pii.SPANS}, proposed {pii.SPANS}")
+    for row in table.select("id", pii._apart(F.col("strict"), F.col("proposed")).alias("free")).collect():
+        _, strict, proposed = sets[row["id"]]
+        assert sorted(map(tuple, row["free"])) == sorted(p for p in proposed if not any(p[0] < s[2] and s[0] < p[2] for s in strict))
+
+
+def test_report_lists_strict_and_added_spans(documents, scratch):
+    documents(TEXTS).write.parquet(f"{scratch}/documents.parquet")
+    for row in pii.personal_data_report(documents([]).sparkSession, scratch).collect():
+        text = TEXTS[row["doc_id"]] or ""
+        strict = sorted((m.start(), k, m.end()) for k, (rule, ok) in enumerate(RULES) for m in re.finditer(rule, text) if ok(m[0]))
+        named = [f"{pii.KINDS[k]}:{start}:{end}" for start, k, end in strict]
+        assert row["base_sha256"] == hashlib.sha256(",".join(named).encode()).hexdigest()
+        assert [row[f"n_{kind}"] for kind in pii.KINDS] == [sum(k == i for _, k, _ in strict) for i in range(4)]
+        assert set(named) <= set(row["spans"].split(",")) | {""}

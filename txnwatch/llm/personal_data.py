@@ -51,6 +51,8 @@ ID_WORDS = r"(?i)(?:^|[^a-z])(?:v|ver|version|release|build|isbn|issn|id|ids|ord
 NUMBER_FORMS = (r"^(?:(?:19|20)[0-9]{2}[ ./-][0-9]{1,2}[ ./-][0-9]{1,2}(?:[ .-].*)?|[0-9]{1,2}[ ./-][0-9]{1,2}[ ./-](?:19|20)[0-9]{2}(?:[ .-].*)?"
                 r"|(?:19|20)[0-9]{2}(?:[ ./-]+(?:19|20)[0-9]{2})+|[0-9]{1,3}(?:[ .][0-9]{3})*[ .]000)$")
 CONTEXT = 24
+SPANS = "array<struct<start:int,rank:int,end:int,hit:string,before:string,after:string>>"
+BLOCK = 128
 FEATURES = ["digits", "letters", "length", "groups", "has_parentheses", "has_dot", "after_word", "after_digit", "before_digit", "kind",
             "leading_zero", "after_id_word", "number_form"]
 
@@ -76,23 +78,47 @@ def _plausible(kind: str, hit: Column) -> Column:
     return _valid(kind, hit)
 
 
+def _let(value: Column, use) -> Column:
+    """``use(value)`` with the value computed once, however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _larger(a: Column, b: Column) -> Column:
+    return F.greatest(a, b)
+
+
+def _running(values: Column, combine) -> Column:
+    """What ``combine`` (sum or maximum, from 0) makes of all values before each one.
+
+    An accumulator is copied at every step, so it never holds more than the results of one block.
+    """
+    zero = F.lit(0)
+    follow = lambda items, first: F.slice(F.aggregate(items, F.array(first), lambda acc, v: F.concat(acc, F.array(combine(F.element_at(acc, -1), v)))),
+                                          1, F.size(items))
+    cut = lambda v: F.transform(F.sequence(zero, F.floor((F.size(v) - 1) / BLOCK).cast("int")), lambda i: F.slice(v, i * BLOCK + 1, F.lit(BLOCK)))
+    in_blocks = lambda blocks: _let(follow(F.transform(blocks, lambda block: F.aggregate(block, zero, combine)), zero), lambda before: F.flatten(
+        F.transform(blocks, lambda block, i: follow(block, F.get(before, i)))))
+    return _let(values, lambda v: F.when(F.size(v) > 0, _let(cut(v), in_blocks)).otherwise(F.array().cast("array<int>")))
+
+
 def _found(text: Column, kind: str, pattern: str, hint: str, accept) -> Column:
     """Spans ``(start, rank, end, hit, before, after)`` of all accepted matches, in code points."""
     rank = KINDS.index(kind)
-    gaps, hits = F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    none = F.array().cast("array<struct<start:int,rank:int,end:int,hit:string,before:string,after:string>>")
 
-    def step(acc: Column, at: Column) -> Column:
-        gap, hit = F.get(acc["gaps"], at), F.get(acc["hits"], at)
-        start = acc["at"] + F.length(gap)
-        span = F.struct(start.alias("start"), F.lit(rank).alias("rank"), (start + F.length(hit)).alias("end"), hit.alias("hit"),
-                        F.right(gap, F.lit(CONTEXT)).alias("before"), F.left(F.get(acc["gaps"], at + 1), F.lit(CONTEXT)).alias("after"))
-        return F.struct((start + F.length(hit)).alias("at"), acc["gaps"].alias("gaps"), acc["hits"].alias("hits"),
-                        F.when(accept(hit), F.concat(acc["spans"], F.array(span))).otherwise(acc["spans"]).alias("spans"))
+    def spans(m: Column) -> Column:
+        lengths = F.transform(m["hits"], lambda hit, i: F.length(F.get(m["gaps"], i)) + F.length(hit))
+
+        def span(starts: Column, hit: Column, i: Column) -> Column:
+            gap = F.get(m["gaps"], i)
+            start = F.get(starts, i) + F.length(gap)
+            return F.struct(start.alias("start"), F.lit(rank).alias("rank"), (start + F.length(hit)).alias("end"), hit.alias("hit"),
+                            F.right(gap, F.lit(CONTEXT)).alias("before"), F.left(F.get(m["gaps"], i + 1), F.lit(CONTEXT)).alias("after"))
 
-    begin = F.struct(F.lit(0).alias("at"), gaps.alias("gaps"), hits.alias("hits"), none.alias("spans"))
-    places = F.when(F.size(hits) > 0, F.sequence(F.lit(0), F.size(hits) - 1)).otherwise(F.array().cast("array<int>"))
-    return F.when(text.rlike(hint), F.aggregate(places, begin, step, lambda acc: acc["spans"])).otherwise(none)
+        every = _let(_running(lengths, lambda a, b: a + b), lambda starts: F.transform(m["hits"], lambda hit, i: span(starts, hit, i)))
+        return F.filter(every, lambda s: accept(s["hit"]))
+
+    matches = F.struct(F.split(text, pattern, -1).alias("gaps"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("hits"))
+    return F.when(text.rlike(hint), _let(matches, spans)).otherwise(F.array().cast(SPANS))
 
 
 def strict_spans(text: Column) -> Column:
@@ -137,8 +163,22 @@ class SpanJudge:
         return self.score(values) >= self.threshold
 
 
-def _overlaps(a: Column, b: Column) -> Column:
-    return (a["start"] < b["end"]) & (b["start"] < a["end"])
+def _apart(strict: Column, proposed: Column) -> Column:
+    """The proposed spans that overlap no strict one.
+
+    In order of their starts, a span meets another if an earlier strict one ends after its start or a later one
+    starts before its end.
+    """
+    far = F.lit(2**31 - 1)
+    marked = lambda spans, is_strict: F.transform(spans, lambda s: F.struct(s["start"].alias("start"), F.lit(is_strict).alias("strict"), s.alias("span")))
+    of_strict = lambda value: lambda s: F.when(s["strict"], value(s["span"])).otherwise(F.lit(0))
+    ends = lambda spans: _running(F.transform(spans, of_strict(lambda s: s["end"])), _larger)
+    starts = lambda spans: F.reverse(_running(F.reverse(F.transform(spans, of_strict(lambda s: far - s["start"]))), _larger))
+    free = lambda spans, near: F.filter(spans, lambda s, i: ~s["strict"] & (F.get(near["ends"], i) <= s["start"]) & (
+        far - F.get(near["starts"], i) >= s["span"]["end"]))
+    found = _let(F.array_sort(F.concat(marked(strict, True), marked(proposed, False))), lambda spans: _let(
+        F.struct(ends(spans).alias("ends"), starts(spans).alias("starts")), lambda near: F.transform(free(spans, near), lambda s: s["span"])))
+    return F.when(F.size(proposed) > 0, found).otherwise(proposed)
 
 
 def _disguised(span: Column) -> Column:
@@ -195,8 +235,8 @@ def train_judge(docs: DataFrame, *, max_documents: int = 50_000, false_alarms: f
     found = chosen.select(strict_spans(F.col("text")).alias("strict"), proposed_spans(F.col("text")).alias("proposed"))
     columns = [F.col("span")[c].alias(c) for c in ("rank", "hit", "before", "after")]
     confirmed = found.select(F.explode("strict").alias("span")).select(F.lit(1).alias("label"), *columns)
-    clear = lambda s: (s["rank"] == 3) & (s["hit"].rlike(NUMBER_FORMS) | s["before"].rlike(ID_WORDS)) & ~F.exists("strict", lambda t: _overlaps(s, t))
-    counter = found.select(F.explode(F.filter("proposed", clear)).alias("span")).select(F.lit(0).alias("label"), *columns)
+    clear = lambda s: (s["rank"] == 3) & (s["hit"].rlike(NUMBER_FORMS) | s["before"].rlike(ID_WORDS))
+    counter = found.select(F.explode(_apart(F.col("strict"), F.filter("proposed", clear))).alias("span")).select(F.lit(0).alias("label"), *columns)
     written = docs.sparkSession.createDataFrame(_written_examples(), "label int, rank int, hit string, before string, after string")
     known = confirmed.union(counter).withColumn("written", F.lit(False)).union(written.withColumn("written", F.lit(True)))
     own = F.struct("rank", "hit", "before", "after")
@@ -223,9 +263,8 @@ def all_spans(docs: DataFrame, judge: SpanJudge | None) -> DataFrame:
     """The rows of ``docs`` as ``row``, with ``strict`` spans and the ``added`` ones that the judge accepts."""
     found = docs.select(F.struct("*").alias("row"), F.coalesce("text", F.lit("")).alias("text")).select(
         "row", strict_spans(F.col("text")).alias("strict"), proposed_spans(F.col("text")).alias("proposed"))
-    keep = lambda span: F.lit(False) if judge is None else (
-        ~F.exists("strict", lambda s: _overlaps(s, span)) & judge.accepts(span))
-    return found.select("row", "strict", F.filter("proposed", keep).alias("added"))
+    added = F.array().cast(SPANS) if judge is None else F.filter(_apart(F.col("strict"), F.col("proposed")), judge.accepts)
+    return found.select("row", "strict", added.alias("added"))
 
 
 def _listed(spans: Column) -> Column:
@@ -241,14 +280,13 @@ def redact(docs: DataFrame, judge: SpanJudge | None) -> DataFrame:
     kinds = F.array(*(F.lit(f"[{kind.upper()}]") for kind in KINDS))
     text, spans = F.col("row.text"), F.array_sort(F.concat("strict", "added"))
 
-    def step(acc: Column, s: Column) -> Column:
-        fresh = s["start"] >= acc["at"]
-        piece = F.concat(acc["out"], F.substring(text, acc["at"] + 1, s["start"] - acc["at"]), F.get(kinds, s["rank"]))
-        return F.struct(F.greatest(acc["at"], s["end"]).alias("at"), F.when(fresh, piece).otherwise(acc["out"]).alias("out"))
+    def replaced_in(found: Column, covered: Column) -> Column:
+        piece = lambda s, at: F.when(s["start"] >= at, F.concat(F.substring(text, at + 1, s["start"] - at), F.get(kinds, s["rank"]))).otherwise("")
+        last = F.array_max(F.transform(found, lambda s: s["end"]))
+        return F.concat(F.array_join(F.transform(found, lambda s, i: piece(s, F.get(covered, i))), ""), F.substring(text, last + 1, F.length(text)))
 
-    cleaned = F.aggregate(spans, F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), step,
-                          lambda acc: F.concat(acc["out"], F.substring(text, acc["at"] + 1, F.length(text))))
-    out = all_spans(docs, judge).select("row", F.when(F.size(spans) > 0, cleaned).otherwise(text).alias("clean"))
+    cleaned = _let(spans, lambda found: _let(_running(F.transform(found, lambda s: s["end"]), _larger), lambda covered: replaced_in(found, covered)))
+    out = all_spans(docs, judge).select("row", F.when(F.size("strict") + F.size("added") > 0, cleaned).otherwise(text).alias("clean"))
     replaced = {"text": F.col("clean"), "n_chars": F.length("clean").cast(docs.schema["n_chars"].dataType) if "n_chars" in docs.columns else None}
     return out.select(*(replaced[c].alias(c) if c in replaced else F.col("row")[c].alias(c) for c in docs.columns))
 
