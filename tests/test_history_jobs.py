@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import duck, rows, sql_rows, ts
 from txnwatch.operators.repair import store_differences
-from txnwatch.plans import calibration, history_jobs, table_jobs
+from txnwatch.plans import calibration, history_jobs, table_jobs, training
 from txnwatch.schemas import FEATURES, MESSAGE_SCHEMA, STORED_SCHEMA
 from txnwatch.streaming import history
 
@@ -120,3 +120,11 @@ def test_probabilities_are_calibrated_and_follow_the_score(spark, small_tables,
     assert sum(r["rows"] for r in report) == 200
     off = sum(r["rows"] * abs(r["expected_share"] - r["observed_share"]) for r in report) / 200
     assert off < 0.03
+
+
+def test_trees_share_the_rows_of_a_large_table(spark, small_tables):
+    table = spark.read.parquet(f"{small_tables}/training_samples.parquet").persist()
+    forest = training.fit_forest(table, max_rows_per_tree=500)
+    assert forest.stages[-1].getSubsamplingRate() == 0.5
+    wrong = training.predict(forest, table).where("prediction <> is_fraud").count()
+    assert wrong <= 5
