@@ -18,7 +18,7 @@ from txnwatch.plans import table_jobs, training
 from txnwatch.schemas import MESSAGE_SCHEMA, STORED_SCHEMA
 from txnwatch.sources.accounts import AccountSnapshot
 from txnwatch.streaming import metrics as smetrics
-from txnwatch.streaming.history import PaymentHistory, current_counts
+from txnwatch.streaming.history import AccountCounts, current_counts
 from txnwatch.streaming.scoring import ScoringBatches
 from txnwatch.streaming.sinks import BatchTable, IdStore
 
@@ -99,10 +99,10 @@ def test_space_around_an_object_is_fine_but_not_inside_a_time(spark):
 
 
 def test_counts_start_with_a_batch_of_junk(spark, scratch):
-    handler = PaymentHistory(BatchTable(f"{scratch}/events"))
+    handler = AccountCounts(f"{scratch}/events")
     handler(messages(spark, ["junk", None]), 0)
     handler(messages(spark, [payment(1), payment(1)], 2), 1)
-    assert [r["count_24h"] for r in current_counts(spark, BatchTable(f"{scratch}/events")).collect()] == [2, 2]
+    assert [r["count_24h"] for r in current_counts(spark, AccountCounts(f"{scratch}/events")).collect()] == [2, 2]
 
 
 def test_wire_time_in_a_daylight_saving_gap(spark):
