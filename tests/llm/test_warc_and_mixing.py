@@ -1,5 +1,6 @@
 import base64
 import hashlib
+import math
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -67,3 +68,17 @@ def test_large_rates_missing_sources_and_empty_tables(documents):
     assert abs(mixing.mix_sources(docs, total=3000).count() - 3000) < 300
     assert {r["doc_id"] for r in mixing.mix_sources(docs, {"web": 1.0}, total=100).collect()} == {2, 3}
     assert mixing.mix_sources(documents([])).count() == 0
+
+
+def test_every_document_is_repeated_as_a_plain_inversion_says(documents):
+    docs = documents([(i, "t", "en", "big" if i % 4 else "small") for i in range(400)])
+    found = Counter(r["doc_id"] for r in mixing.mix_sources(docs, {"big": 1, "small": 3}, total=900, seed=5).collect())
+    rates = {"big": 900 * 0.25 / 300, "small": 900 * 0.75 / 100}
+    expected = Counter()
+    for i, source, u in docs.select("doc_id", "source", mixing.uniform(F.lit(5), F.col("doc_id"), F.lit(1))).collect():
+        p = below = math.exp(-rates[source])
+        while below <= u:
+            expected[i] += 1
+            p *= rates[source] / expected[i]
+            below += p
+    assert found == expected
