@@ -2,6 +2,7 @@
 
 import datetime as dt
 import random
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -32,6 +33,20 @@ def test_trailing_count_matches_brute_force(spark):
         assert got[i] == want, i
 
 
+def test_busy_account_takes_no_longer_than_many_quiet_ones(spark):
+    """A day with 80,000 payment times of one account costs as much as the same times of many accounts."""
+    def seconds(accounts):
+        times = spark.range(80_000).select(F.col("id"), (F.col("id") % accounts).alias("account"),
+                                           F.timestamp_seconds(F.col("id") + 1_709_251_200).alias("t"))
+        start = time.monotonic()
+        counted = trailing_count(times, account="account", time="t", out="c")
+        assert counted.where(F.col("c") != F.floor(F.col("id") / accounts) + 1).count() == 0
+        return time.monotonic() - start
+
+    quiet = seconds(1000)
+    assert seconds(1) < 5 * quiet + 5
+
+
 def _pairs(spark, data):
     df = spark.createDataFrame(data, "y int, p int")
     return ev.label_pairs(df, F.col("y"), F.col("p"))

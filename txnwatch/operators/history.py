@@ -2,8 +2,9 @@
 
 count(t) = rows of the same account with time in [t - L, t].  Rows are first counted per account and
 exact time, so a hot account shrinks to one row per instant.  These totals are laid out in periods of
-length L, each with a copy of the period before it.  A plain range window over one account's period then
-sees all that it needs, and its size follows the length of the window, not the account's share of the data.
+length L.  A total counts from its own time on and leaves the window in the next period, so one running
+sum over an account's period gives every count, in time that grows with the rows and not with their number
+in a window.
 """
 
 from __future__ import annotations
@@ -29,12 +30,19 @@ def trailing_count(df: DataFrame, *, account: str, time: str, window_seconds: in
 def trailing_sums(totals: DataFrame, values: list[str], *, account: str, time: str, window_seconds: int = DAY_SECONDS) -> DataFrame:
     """Replace ``values`` by their sums over [t - window, t] of the same account.
 
-    ``totals`` has one row per account and time, and neither is null.
+    ``totals`` has one row per account and time, neither is null, and the values are whole numbers.
     """
     length = window_seconds * 1_000_000
     us = F.unix_micros(time)
-    laid_out = totals.select(account, time, *values, us.alias("_us"), F.floor(us / F.lit(length)).alias("_own")).select(
-        "*", F.explode(F.array(F.col("_own"), F.col("_own") + 1)).alias("_period"))
-    window = Window.partitionBy(account, "_period").orderBy("_us").rangeBetween(-length, Window.currentRow)
-    summed = laid_out.select(account, time, "_own", "_period", *(F.sum(v).over(window).alias(v) for v in values))
-    return summed.where(F.col("_own") == F.col("_period")).select(account, time, *values)
+    own = F.floor(us / F.lit(length))
+    entry = lambda period, at, leaves: F.struct(period.alias("_period"), at.alias("_us"), F.lit(leaves).alias("_leaves"))
+    # A total that leaves at t + window + 1 us still counts exactly a window later.
+    laid_out = totals.select(account, time, *values, F.inline(F.array(entry(own, us, False), entry(own + 1, us + length + 1, True))))
+    period = Window.partitionBy(account, "_period").orderBy("_us")
+    so_far, whole = period.rangeBetween(Window.unboundedPreceding, Window.currentRow), period.rowsBetween(
+        Window.unboundedPreceding, Window.unboundedFollowing)
+    # What the period before left over, and what has changed since.
+    summed = laid_out.select(account, time, "_leaves", *(
+        (F.sum(F.when(F.col("_leaves"), F.col(v))).over(whole).alias(f"_before_{v}")) for v in values), *(
+        F.sum(F.when(F.col("_leaves"), -F.col(v)).otherwise(F.col(v))).over(so_far).alias(v) for v in values))
+    return summed.where(~F.col("_leaves")).select(account, time, *((F.coalesce(f"_before_{v}", F.lit(0)) + F.col(v)).alias(v) for v in values))
