@@ -124,7 +124,7 @@ def test_stream_24h_counts_include_late_arrivals(spark, scratch):
     import datetime as dt
     import json
 
-    from txnwatch.streaming.history import PaymentHistory, current_counts, start_history
+    from txnwatch.streaming.history import AccountCounts, current_counts, start_counts
 
     base = dt.datetime(2024, 3, 10, 12, 0, 0)
     # Made-up payments: account 1 is busy; the last message arrives late, dated before the others.
@@ -139,12 +139,12 @@ def test_stream_24h_counts_include_late_arrivals(spark, scratch):
     parts = _write_parts(df, os.path.join(scratch, "staged"), ["msg_offset"], n=3)
     live = os.path.join(scratch, "feed")
     os.makedirs(live)
-    handler = PaymentHistory(BatchTable(os.path.join(scratch, "events")))
+    handler = AccountCounts(os.path.join(scratch, "counts"))
     ckpt = os.path.join(scratch, "ckpt")
     for i, p in enumerate(parts):
         os.symlink(p, os.path.join(live, f"p{i}"))
-        _run(spark, MESSAGE_SCHEMA, live, lambda s: start_history(s, handler, ckpt, trigger={"availableNow": True})).awaitTermination()
-    got = {r["msg_offset"]: r["count_24h"] for r in current_counts(spark, handler.table).collect()}
+        _run(spark, MESSAGE_SCHEMA, live, lambda s: start_counts(s, handler, ckpt, trigger={"availableNow": True})).awaitTermination()
+    got = {r["msg_offset"]: r["count_24h"] for r in current_counts(spark, handler).collect()}
     want = {}
     for i, (a, t) in enumerate(events):
         if a is not None:
