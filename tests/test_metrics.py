@@ -1,9 +1,11 @@
 """The monitoring metrics on a hand-worked example and on edge cases."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from txnwatch.operators import metrics as m
 from txnwatch.schemas import STORED_SCHEMA
+from txnwatch.streaming.metrics import MetricBatches, MetricState
 
 from .helpers import ts
 
@@ -117,3 +119,22 @@ def test_results_do_not_depend_on_partitioning(spark, odd_tables, parts):
     a = trailing_count(shuffled.select("transaction_id", "account_id", "transaction_time"), account="account_id", time="transaction_time", out="c")
     b = trailing_count(st.select("transaction_id", "account_id", "transaction_time"), account="account_id", time="transaction_time", out="c")
     assert rows(a) == rows(b)
+
+
+def test_recent_state_is_written_by_several_tasks(spark, scratch):
+    """The state has a row per payment time, too many for one task when traffic is busy."""
+    payments = spark.range(2000).selectExpr(
+        "id AS transaction_id", "timestamp_seconds(1711843200 - id) AS transaction_time", "'PayPal' AS transaction_method",
+        "'UK' AS location", "id % 4 = 0 AS is_fraud")
+    state = MetricState(scratch)
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        for batch_id in range(2):
+            MetricBatches(state, "2024-03-31 00:00:00", 86400, keep=("rollup",))(payments, batch_id)
+    finally:
+        spark.conf.set(setting, before)
+    current = state.rollup.current(spark)
+    assert len(current.inputFiles()) > 1
+    assert current.agg(F.sum("rows"), F.sum("flagged")).first() == (4000, 1000)

@@ -81,7 +81,8 @@ class MetricBatches:
             merged = merged.groupBy("transaction_time", "transaction_method", "location").agg(
                 *[F.sum(c).cast("bigint").alias(c) for c in ("rows", "flagged", "unscored")]
             )
-            self.state.rollup.write(merged.withColumn("as_of", utc_timestamp(as_of)).coalesce(1), batch_id)
+            # One row per payment time can be millions, so the state is merged and written by all tasks.
+            self.state.rollup.write(merged.withColumn("as_of", utc_timestamp(as_of)), batch_id)
         if self.snapshot:
             snap = metrics_snapshot(spark, self.state, as_of)
             if snap is not None:
