@@ -5,6 +5,7 @@ import random
 import re
 import time
 
+import pytest
 from pyspark.sql import functions as F
 
 from txnwatch.llm import personal_data as pii
@@ -103,3 +104,25 @@ def test_report_lists_strict_and_added_spans(documents, scratch):
         assert row["base_sha256"] == hashlib.sha256(",".join(named).encode()).hexdigest()
         assert [row[f"n_{kind}"] for kind in pii.KINDS] == [sum(k == i for _, k, _ in strict) for i in range(4)]
         assert set(named) <= set(row["spans"].split(",")) | {""}
+
+
+def test_judge_learns_from_the_spans_of_every_document(documents, spark, monkeypatch):
+    class Fitting(Exception):
+        pass
+
+    class Learner:
+        def __init__(self, **_):
+            pass
+
+        def fit(self, rows):
+            raise Fitting(rows.count())
+
+    monkeypatch.setattr(pii, "GBTClassifier", Learner)
+    few = documents([f"reach +1 (663) 555-{n} or n{n}@example.com" for n in range(1000, 1040)])
+    silent = spark.range(1000, 100_000).selectExpr("id as doc_id", "'' as text", "'en' as lang", "'web' as source", "0L as n_chars")
+    learnt = []
+    for docs in (few, few.union(silent)):
+        with pytest.raises(Fitting) as examples:
+            pii.train_judge(docs)
+        learnt.append(examples.value.args[0])
+    assert learnt[0] == learnt[1]

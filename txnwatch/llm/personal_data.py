@@ -220,19 +220,16 @@ def _written_examples(seed: int = 5, each: int = 40) -> list[tuple[int, int, str
         (0, 3, fill(form), before, " and") for before, form in counter for _ in range(each)]
 
 
-def train_judge(docs: DataFrame, *, max_documents: int = 50_000, false_alarms: float = 0.01, trees: int = 8, depth: int = 3) -> SpanJudge | None:
-    """Fit the trees on the spans of at most about ``max_documents`` documents, an even share by a hash of ``doc_id``.
+def train_judge(docs: DataFrame, *, false_alarms: float = 0.01, trees: int = 8, depth: int = 3) -> SpanJudge | None:
+    """Fit the trees on the spans of all documents.
 
     The threshold lets pass the share ``false_alarms`` of the counterexamples in a fifth of the examples
     that is not trained on, or more where it would otherwise lose over 5 % of the disguised spans.
     None without documents.
     """
-    total = docs.count()
-    if not total:
+    if docs.isEmpty():
         return None
-    share = min(1.0, max_documents / total)
-    chosen = docs.select("doc_id", "text").where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
-    found = chosen.select(strict_spans(F.col("text")).alias("strict"), proposed_spans(F.col("text")).alias("proposed"))
+    found = docs.select(strict_spans(F.col("text")).alias("strict"), proposed_spans(F.col("text")).alias("proposed"))
     columns = [F.col("span")[c].alias(c) for c in ("rank", "hit", "before", "after")]
     confirmed = found.select(F.explode("strict").alias("span")).select(F.lit(1).alias("label"), *columns)
     clear = lambda s: (s["rank"] == 3) & (s["hit"].rlike(NUMBER_FORMS) | s["before"].rlike(ID_WORDS))
