@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from txnwatch.functions import features as fx
 from txnwatch.operators import scoring
+from txnwatch.operators.joins import join_dimension
 from txnwatch.plans import scoring_jobs, table_jobs
 from txnwatch.schemas import ACCOUNT_SCHEMA
 from txnwatch.session import utc_timestamp
@@ -117,3 +118,10 @@ def test_account_age_ignores_daylight_saving_in_the_session_zone(spark):
         assert acc.select(age).first()[0] == 2.0
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_accounts_by_the_million_are_not_broadcast(spark):
+    payments, accounts = spark.range(3).toDF("account_id"), spark.range(3).toDF("account_id")
+    plans = {rows: join_dimension(payments, accounts, "account_id", dim_rows=rows)._jdf.queryExecution().logical().toString()
+             for rows in (200_000, 2_000_000)}
+    assert "broadcast" in plans[200_000] and "broadcast" not in plans[2_000_000]
